@@ -28,3 +28,10 @@ def prime_list_group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(numbers, lists)``: rows per distinct list value (order matters)."""
     lists = read_table(spark, tables_dir, "prime_lists")
     return lists.groupBy("numbers").agg(F.count("*").alias("lists"))
+
+
+# --- reference SQL (DuckDB dialect, over a view ``prime_lists``) ----------------------------
+
+PRIME_LISTS_SQL = "SELECT list_id, numbers FROM prime_lists"
+
+PRIME_LIST_COUNTS_SQL = "SELECT numbers, count(*)::BIGINT AS lists FROM prime_lists GROUP BY numbers"

@@ -196,3 +196,169 @@ def smoothing_sweep(spark: SparkSession, tables_dir: str,
 def cross_validated_accuracy(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
     """``(fold, correct, total, accuracy_pct)``, fold = line_no mod folds."""
     return bayes.cross_validate(_docs(spark, tables_dir, "train"), folds)
+
+
+# --- reference SQL (DuckDB dialect, over a view ``labelled_lines``) -------------------------
+# Scores use the direct formula: every (document, label) pair summed over the
+# document's term occurrences.
+
+_DOCS_SQL = r"""
+pieces AS (
+  SELECT line_no, corpus,
+         CASE WHEN regexp_replace(value, '\t+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(value, '\t+$', ''), chr(9)) END AS p
+  FROM labelled_lines
+),
+docs AS (
+  SELECT line_no, corpus, p[1] AS label,
+         CASE WHEN regexp_replace(p[2], ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(p[2], ',+$', ''), ',') END AS terms
+  FROM pieces WHERE len(p) >= 2
+),
+train AS (SELECT * FROM docs WHERE corpus = 'train'),
+test AS (SELECT * FROM docs WHERE corpus = 'test'),
+occ AS (SELECT line_no, label, unnest(terms) AS term FROM train),
+cond AS (SELECT label, term, count(*)::BIGINT AS n FROM occ GROUP BY label, term),
+sums AS (SELECT label, sum(n)::BIGINT AS total FROM cond GROUP BY label),
+vocab AS (SELECT count(DISTINCT term) AS V FROM cond),
+tocc AS (SELECT line_no, unnest(terms) AS term FROM test)"""
+
+_SCORES_SQL = """
+scores AS (
+  SELECT t.line_no, t.label AS truth, s.label AS candidate,
+         coalesce(sum(ln((coalesce(c.n, 0) + 1.0) / (s.total + 1.0 * v.V)))
+                  FILTER (WHERE o.line_no IS NOT NULL), 0.0) AS score
+  FROM test t CROSS JOIN sums s CROSS JOIN vocab v
+  LEFT JOIN tocc o ON o.line_no = t.line_no
+  LEFT JOIN cond c ON c.label = s.label AND c.term = o.term
+  GROUP BY t.line_no, t.label, s.label
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY line_no ORDER BY round(score, 6) DESC, candidate ASC) AS rk
+  FROM scores
+),
+predictions AS (
+  SELECT t.line_no, t.label, coalesce(b.candidate, '') AS predicted,
+         coalesce(b.score, '-inf'::DOUBLE) AS score
+  FROM test t LEFT JOIN ranked b ON b.line_no = t.line_no AND b.rk = 1
+)"""
+
+_ACCURACY_SELECT = """
+SELECT (count(*) FILTER (WHERE label = predicted))::BIGINT AS correct, count(*)::BIGINT AS total,
+       CASE WHEN count(*) = 0 THEN 0.0
+            ELSE 100.0 * (count(*) FILTER (WHERE label = predicted)) / count(*) END::DOUBLE AS accuracy_pct
+"""
+
+DOCUMENTS_SQL = f"WITH {_DOCS_SQL} SELECT line_no, corpus, label, terms FROM docs"
+
+MALFORMED_DOCUMENT_LINES_SQL = r"""
+SELECT line_no, corpus, value FROM labelled_lines
+WHERE len(string_split(regexp_replace(value, '\t+$', ''), chr(9))) < 2
+   OR regexp_replace(value, '\t+$', '') = ''
+"""
+
+COUNT_MODEL_SQL = f"""
+WITH {_DOCS_SQL}
+SELECT c.label, c.term, c.n, s.total FROM cond c JOIN sums s ON s.label = c.label
+"""
+
+MIN_DF_2_COUNT_MODEL_SQL = f"""
+WITH {_DOCS_SQL},
+df AS (SELECT term FROM occ GROUP BY term HAVING count(DISTINCT line_no) >= 2),
+kept AS (SELECT * FROM cond WHERE term IN (SELECT term FROM df)),
+ksums AS (SELECT label, sum(n)::BIGINT AS total FROM kept GROUP BY label)
+SELECT k.label, k.term, k.n, s.total FROM kept k JOIN ksums s ON s.label = k.label
+"""
+
+VOCABULARY_SIZE_SQL = f"""
+WITH {_DOCS_SQL}
+SELECT (SELECT count(DISTINCT term) FROM occ)::BIGINT AS terms,
+       (SELECT count(DISTINCT label) FROM occ)::BIGINT AS labels,
+       (SELECT count(*) FROM train)::BIGINT AS documents,
+       (SELECT count(*) FROM occ)::BIGINT AS occurrences
+"""
+
+LABEL_SCORES_SQL = f"WITH {_DOCS_SQL}, {_SCORES_SQL} SELECT line_no, candidate, score FROM scores"
+
+PREDICTIONS_SQL = f"WITH {_DOCS_SQL}, {_SCORES_SQL} SELECT label, predicted, score FROM predictions"
+
+ACCURACY_SQL = f"WITH {_DOCS_SQL}, {_SCORES_SQL} {_ACCURACY_SELECT} FROM predictions"
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {_DOCS_SQL}, {_SCORES_SQL}
+SELECT label, predicted, count(*)::BIGINT AS n FROM predictions GROUP BY label, predicted
+"""
+
+PRECISION_RECALL_SQL = f"""
+WITH {_DOCS_SQL}, {_SCORES_SQL},
+sides AS (
+  SELECT label AS l, 1 AS s, 0 AS pc, (label = predicted)::INTEGER AS c FROM predictions
+  UNION ALL
+  SELECT predicted, 0, 1, 0 FROM predictions
+)
+SELECT l AS label, sum(s)::BIGINT AS support, sum(pc)::BIGINT AS predicted_count, sum(c)::BIGINT AS correct,
+       CASE WHEN sum(pc) > 0 THEN sum(c)::DOUBLE / sum(pc) END AS precision,
+       CASE WHEN sum(s) > 0 THEN sum(c)::DOUBLE / sum(s) END AS recall
+FROM sides GROUP BY l
+"""
+
+TOP_10_TERMS_PER_LABEL_SQL = f"""
+WITH {_DOCS_SQL},
+ranked AS (SELECT label, term, n, row_number() OVER (PARTITION BY label ORDER BY n DESC, term ASC) AS rank FROM cond)
+SELECT label, rank::INTEGER AS rank, term, n FROM ranked WHERE rank <= 10
+"""
+
+SMOOTHING_SWEEP_SQL = f"""
+WITH {_DOCS_SQL},
+alphas AS (SELECT unnest([0.01, 0.1, 0.5, 1.0, 2.0, 5.0]::DOUBLE[]) AS alpha),
+scores AS (
+  SELECT a.alpha, t.line_no, t.label AS truth, s.label AS candidate,
+         coalesce(sum(ln((coalesce(c.n, 0) + a.alpha) / (s.total + a.alpha * v.V)))
+                  FILTER (WHERE o.line_no IS NOT NULL), 0.0) AS score
+  FROM test t CROSS JOIN sums s CROSS JOIN vocab v CROSS JOIN alphas a
+  LEFT JOIN tocc o ON o.line_no = t.line_no
+  LEFT JOIN cond c ON c.label = s.label AND c.term = o.term
+  GROUP BY a.alpha, t.line_no, t.label, s.label
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY alpha, line_no ORDER BY round(score, 6) DESC, candidate) AS rk
+  FROM scores
+),
+predictions AS (SELECT alpha, truth AS label, candidate AS predicted FROM ranked WHERE rk = 1)
+SELECT alpha, (count(*) FILTER (WHERE label = predicted))::BIGINT AS correct, count(*)::BIGINT AS total,
+       100.0 * (count(*) FILTER (WHERE label = predicted)) / count(*) AS accuracy_pct
+FROM predictions GROUP BY alpha
+"""
+
+CROSS_VALIDATED_ACCURACY_SQL = f"""
+WITH {_DOCS_SQL},
+folded AS (SELECT line_no % 5 AS fold, line_no, label, terms FROM train),
+focc AS (SELECT fold, label, unnest(terms) AS term FROM folded),
+folds AS (SELECT range AS f FROM range(5)),
+fcond AS (SELECT f, label, term, count(*)::BIGINT AS n FROM folds JOIN focc ON focc.fold <> folds.f GROUP BY f, label, term),
+fsums AS (SELECT f, label, sum(n)::BIGINT AS total FROM fcond GROUP BY f, label),
+fvocab AS (SELECT f, count(DISTINCT term) AS V FROM fcond GROUP BY f),
+ftocc AS (SELECT fold AS f, line_no, unnest(terms) AS term FROM folded),
+scores AS (
+  SELECT t.fold AS f, t.line_no, t.label AS truth, s.label AS candidate,
+         coalesce(sum(ln((coalesce(c.n, 0) + 1.0) / (s.total + 1.0 * v.V)))
+                  FILTER (WHERE o.line_no IS NOT NULL), 0.0) AS score
+  FROM folded t JOIN fsums s ON s.f = t.fold JOIN fvocab v ON v.f = t.fold
+  LEFT JOIN ftocc o ON o.f = t.fold AND o.line_no = t.line_no
+  LEFT JOIN fcond c ON c.f = t.fold AND c.label = s.label AND c.term = o.term
+  GROUP BY t.fold, t.line_no, t.label, s.label
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY f, line_no ORDER BY round(score, 6) DESC, candidate) AS rk
+  FROM scores
+),
+predictions AS (
+  SELECT t.fold AS f, t.label, coalesce(b.candidate, '') AS predicted
+  FROM folded t LEFT JOIN ranked b ON b.line_no = t.line_no AND b.rk = 1
+)
+SELECT f::INTEGER AS fold, (count(*) FILTER (WHERE label = predicted))::BIGINT AS correct,
+       count(*)::BIGINT AS total,
+       CASE WHEN count(*) = 0 THEN 0.0
+            ELSE 100.0 * (count(*) FILTER (WHERE label = predicted)) / count(*) END::DOUBLE AS accuracy_pct
+FROM predictions GROUP BY f
+"""

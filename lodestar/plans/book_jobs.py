@@ -89,3 +89,38 @@ def books_tsv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | Non
     books.where(~ok).write.mode("overwrite").parquet(f"{out}/rejected")
     write_tsv(books.where(ok), f"{out}/books")
     return read_tsv(spark, f"{out}/books", BOOK_SCHEMA)
+
+
+# --- reference SQL (DuckDB dialect, over views ``books`` and ``authors``) -------------------
+
+BOOKS_WITH_AUTHOR_NAMES_SQL = """
+SELECT a.name, b.title, b.year FROM books b JOIN authors a ON a.author_id = b.author_id
+"""
+
+BOOKS_PER_AUTHOR_SQL = """
+SELECT a.author_id, a.name, count(*)::BIGINT AS books, min(b.year) AS first_year, max(b.year) AS last_year
+FROM books b JOIN authors a ON a.author_id = b.author_id
+GROUP BY a.author_id, a.name
+"""
+
+ORPHAN_BOOKS_SQL = """
+SELECT author_id, year, title,
+       CASE WHEN author_id IS NULL THEN 'no_author_id' ELSE 'unknown_author' END AS reason
+FROM books b
+WHERE author_id IS NULL OR NOT EXISTS (SELECT 1 FROM authors a WHERE a.author_id = b.author_id)
+"""
+
+AUTHORS_WITHOUT_BOOKS_SQL = """
+SELECT author_id, name FROM authors a
+WHERE NOT EXISTS (SELECT 1 FROM books b WHERE b.author_id = a.author_id)
+"""
+
+BOOK_COPIES_SQL = """
+SELECT author_id, year, title, count(*)::BIGINT AS copies FROM books GROUP BY ALL
+"""
+
+WRITABLE_BOOKS_READ_BACK_SQL = r"""
+SELECT author_id, year, CASE WHEN title = '' THEN NULL ELSE title END AS title
+FROM books
+WHERE title IS NULL OR NOT regexp_matches(title, '[\t\n\r]')
+"""

@@ -258,3 +258,207 @@ def map_with_side_input(spark: SparkSession, tables_dir: str, fn=append_side_tot
     counts = ops.degree_counts(edges)
     side = ops.vertex_count(edges).select("vertices")
     return udf.map_with_side_input(counts, side, fn, "degree bigint, sources bigint, vertices bigint")
+
+
+# --- reference SQL (DuckDB dialect, over a view ``link_lines``) -----------------------------
+# Recursive CTEs enumerate (vertex, hop) pairs, which is fine for checking small tables.
+
+_EDGES_SQL = r"""
+pieces AS (
+  SELECT line_no, value,
+         CASE WHEN regexp_replace(value, '[ \t,]+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split_regex(regexp_replace(value, '[ \t,]+$', ''), '[ \t,]') END AS p
+  FROM link_lines WHERE left(value, 1) <> '%'
+),
+checked AS (
+  SELECT line_no, value, p,
+         coalesce(regexp_full_match(p[1], '[+-]?[0-9]+') AND TRY_CAST(p[1] AS BIGINT) IS NOT NULL, false)
+         AND coalesce(regexp_full_match(p[2], '[+-]?[0-9]+') AND TRY_CAST(p[2] AS BIGINT) IS NOT NULL, false)
+         AS ids_ok
+  FROM pieces
+),
+edges AS (
+  SELECT line_no, TRY_CAST(p[1] AS BIGINT) AS src, TRY_CAST(p[2] AS BIGINT) AS dst FROM checked WHERE ids_ok
+),
+signed AS (
+  SELECT line_no, TRY_CAST(p[1] AS BIGINT) AS src, TRY_CAST(p[2] AS BIGINT) AS dst, p[3] = '+1' AS is_friend
+  FROM checked WHERE ids_ok AND len(p) >= 3
+),
+vertex_total AS (SELECT count(*) AS V FROM (SELECT src AS id FROM signed UNION SELECT dst FROM signed))"""
+
+
+def _u(key_sql: str) -> str:
+    """SQL for the keyed uniform draw of a string expression."""
+    return f"(('0x' || substr(md5({key_sql}), 1, 13))::BIGINT / 4503599627370496.0)"
+
+
+EDGE_LIST_SQL = f"WITH {_EDGES_SQL} SELECT line_no, src, dst FROM edges"
+
+SIGNED_EDGE_LIST_SQL = f"WITH {_EDGES_SQL} SELECT line_no, src, dst, is_friend FROM signed"
+
+MALFORMED_LINK_LINES_SQL = f"""
+WITH {_EDGES_SQL}
+SELECT line_no, value, CASE WHEN NOT ids_ok THEN 'bad_id' ELSE 'no_sign' END AS reason
+FROM checked WHERE NOT ids_ok OR len(p) < 3
+"""
+
+GRAPH_SIZE_SQL = f"""
+WITH {_EDGES_SQL}
+SELECT (SELECT V FROM vertex_total)::BIGINT AS vertices,
+       (SELECT count(DISTINCT src) FROM signed)::BIGINT AS sources,
+       (SELECT count(*) FROM signed)::BIGINT AS edges
+"""
+
+OUT_DEGREES_SQL = f"WITH {_EDGES_SQL} SELECT src AS id, count(*)::BIGINT AS degree FROM signed GROUP BY src"
+
+OUT_DEGREE_DISTRIBUTION_SQL = f"""
+WITH {_EDGES_SQL},
+d AS (SELECT src, count(*) AS deg FROM signed GROUP BY src)
+SELECT deg::BIGINT AS degree, count(*)::DOUBLE / (SELECT V FROM vertex_total) AS probability
+FROM d GROUP BY deg
+"""
+
+IN_DEGREE_DISTRIBUTION_SQL = f"""
+WITH {_EDGES_SQL},
+d AS (SELECT dst, count(*) AS deg FROM signed GROUP BY dst)
+SELECT deg::BIGINT AS degree, count(*)::DOUBLE / (SELECT V FROM vertex_total) AS probability
+FROM d GROUP BY deg
+"""
+
+SIGNED_OUT_DEGREE_DISTRIBUTION_SQL = f"""
+WITH {_EDGES_SQL},
+d AS (SELECT is_friend, src, count(*) AS deg FROM signed GROUP BY is_friend, src)
+SELECT is_friend, deg::BIGINT AS degree, count(*)::DOUBLE / (SELECT V FROM vertex_total) AS probability
+FROM d GROUP BY is_friend, deg
+"""
+
+DEGREE_COUNTS_WITH_VERTICES_SQL = f"""
+WITH {_EDGES_SQL},
+d AS (SELECT src, count(*) AS deg FROM signed GROUP BY src)
+SELECT deg::BIGINT AS degree, count(*)::BIGINT AS sources, (SELECT V FROM vertex_total)::BIGINT AS vertices
+FROM d GROUP BY deg
+"""
+
+EDGE_MULTIPLICITY_SQL = f"""
+WITH {_EDGES_SQL},
+m AS (SELECT src, dst, count(*) AS m FROM edges GROUP BY src, dst)
+SELECT coalesce(sum(m), 0)::BIGINT AS edges, count(*)::BIGINT AS distinct_pairs,
+       (count(*) FILTER (WHERE m > 1))::BIGINT AS parallel_pairs,
+       coalesce(sum(m) FILTER (WHERE src = dst), 0)::BIGINT AS self_loops,
+       coalesce(max(m), 0)::BIGINT AS max_multiplicity
+FROM m
+"""
+
+SEED_FLAGS_SQL = f"""
+WITH {_EDGES_SQL}
+SELECT id, {_u("'-559038737:v:' || id")} < 0.00125 AS is_seed
+FROM (SELECT DISTINCT src AS id FROM edges)
+"""
+
+KEPT_PAIRS_SQL = f"""
+WITH {_EDGES_SQL},
+m AS (SELECT src, dst, count(*)::BIGINT AS m FROM edges GROUP BY src, dst)
+SELECT src, dst, m FROM m WHERE {_u("'-559038737:e:' || src || ':' || dst")} < 1 - pow(1 - 0.5, m)
+"""
+
+
+def _reach_sql(max_hop: int) -> str:
+    return f"""
+WITH RECURSIVE {_EDGES_SQL},
+pairs AS (SELECT DISTINCT src, dst FROM edges),
+r(id, hop) AS (
+  SELECT 1::BIGINT, 0
+  UNION
+  SELECT p.dst, r.hop + 1 FROM r JOIN pairs p ON p.src = r.id WHERE r.hop < {max_hop}
+)
+SELECT id, min(hop)::INTEGER AS hop FROM r GROUP BY id
+"""
+
+
+REACH_FROM_VERTEX_1_WITHIN_3_SQL = _reach_sql(3)
+
+# Shortest hops from vertex 1; the hop bound is far above the depth of the
+# small checking tables, so the bounded recursion equals the closure there.
+REACH_CLOSURE_FROM_VERTEX_1_SQL = _reach_sql(64)
+
+_CASCADE_BASE_SQL = f"""
+{_EDGES_SQL},
+pairs AS (SELECT src, dst, count(*) AS m FROM edges GROUP BY src, dst),
+sources AS (SELECT DISTINCT src AS id FROM pairs),
+everyone AS (SELECT src AS id FROM pairs UNION SELECT dst FROM pairs)"""
+
+
+def _cascade_sql(vertex_set: str) -> str:
+    return f"""
+WITH RECURSIVE {_CASCADE_BASE_SQL},
+live AS (SELECT src, dst FROM pairs WHERE {_u("'-559038737:e:' || src || ':' || dst")} < 1 - pow(0.5, m)),
+seeds AS (SELECT id FROM sources WHERE {_u("'-559038737:v:' || id")} < 0.00125),
+r(id, hop) AS (
+  SELECT id, 0 FROM seeds
+  UNION
+  SELECT l.dst, r.hop + 1 FROM r JOIN live l ON l.src = r.id WHERE r.hop < 3
+)
+SELECT v.id, v.id IN (SELECT id FROM r) AS reached FROM {vertex_set} v
+"""
+
+
+CASCADE_STATE_SQL = _cascade_sql("sources")
+
+CASCADE_STATE_WITH_SINKS_SQL = _cascade_sql("everyone")
+
+CASCADE_HOP_SIZES_SQL = f"""
+WITH RECURSIVE {_CASCADE_BASE_SQL},
+live AS (SELECT src, dst FROM pairs WHERE {_u("'-559038737:e:' || src || ':' || dst")} < 1 - pow(0.5, m)),
+seeds AS (SELECT id FROM sources WHERE {_u("'-559038737:v:' || id")} < 0.00125),
+r(id, hop) AS (
+  SELECT id, 0 FROM seeds
+  UNION
+  SELECT l.dst, r.hop + 1 FROM r JOIN live l ON l.src = r.id WHERE r.hop < 3
+),
+best AS (SELECT id, min(hop) AS hop FROM r WHERE id IN (SELECT id FROM sources) GROUP BY id)
+SELECT h.hop::INTEGER AS hop, count(b.id)::BIGINT AS vertices
+FROM range(4) h(hop) LEFT JOIN best b ON b.hop = h.hop GROUP BY h.hop
+"""
+
+CASCADE_MONTE_CARLO_SQL = f"""
+WITH RECURSIVE {_CASCADE_BASE_SQL},
+runs AS (SELECT -559038737 + range AS s FROM range(100)),
+live AS (
+  SELECT runs.s, src, dst FROM pairs, runs
+  WHERE {_u("runs.s || ':e:' || src || ':' || dst")} < 1 - pow(0.5, m)
+),
+seeds AS (SELECT runs.s, id FROM sources, runs WHERE {_u("runs.s || ':v:' || id")} < 0.00125),
+r(s, id, hop) AS (
+  SELECT s, id, 0 FROM seeds
+  UNION
+  SELECT l.s, l.dst, r.hop + 1 FROM r JOIN live l ON l.s = r.s AND l.src = r.id WHERE r.hop < 3
+),
+per_run AS (
+  SELECT runs.s, count(DISTINCT x.id) AS n
+  FROM runs LEFT JOIN (SELECT s, id FROM r WHERE id IN (SELECT id FROM sources)) x ON x.s = runs.s
+  GROUP BY runs.s
+)
+SELECT 100::INTEGER AS runs, avg(n)::DOUBLE AS mean_reached, min(n)::BIGINT AS min_reached,
+       max(n)::BIGINT AS max_reached
+FROM per_run
+"""
+
+CASCADE_SWEEP_SQL = f"""
+WITH RECURSIVE {_CASCADE_BASE_SQL},
+ps AS (SELECT unnest([0.1, 0.25, 0.5, 0.75, 1.0]::DOUBLE[]) AS p),
+live AS (
+  SELECT ps.p, src, dst FROM pairs, ps
+  WHERE {_u("'-559038737:e:' || src || ':' || dst")} < 1 - pow(1 - ps.p, m)
+),
+seeds AS (SELECT id FROM sources WHERE {_u("'-559038737:v:' || id")} < 0.00125),
+r(p, id, hop) AS (
+  SELECT ps.p, seeds.id, 0 FROM seeds, ps
+  UNION
+  SELECT l.p, l.dst, r.hop + 1 FROM r JOIN live l ON l.p = r.p AND l.src = r.id WHERE r.hop < 5
+),
+best AS (SELECT p, id, min(hop) AS hop FROM r WHERE id IN (SELECT id FROM sources) GROUP BY p, id),
+grid AS (SELECT p, unnest([1, 2, 3, 5]) AS rounds FROM ps)
+SELECT g.p, g.rounds::INTEGER AS rounds, count(b.id)::BIGINT AS reached
+FROM grid g LEFT JOIN best b ON b.p = g.p AND b.hop <= g.rounds
+GROUP BY g.p, g.rounds
+"""

@@ -74,3 +74,47 @@ def monthly_average_per_station(spark: SparkSession, tables_dir: str,
     return ops.current_monthly_average(
         _readings(spark, tables_dir), min_quality, keys=("station_id", "year", "month")
     ).select("station_id", "year", "month", "avg_value", "readings")
+
+
+# --- reference SQL (DuckDB dialect, over a view ``readings``) -------------------------------
+
+MONTHLY_AVERAGE_SQL = """
+SELECT year, month, avg(temperature) AS avg_value
+FROM readings
+WHERE temperature IS NOT NULL AND quality IS NOT NULL AND quality >= 0.25
+GROUP BY year, month
+"""
+
+UNUSABLE_READINGS_SQL = """
+SELECT reading_id, loaded_at,
+       CASE WHEN temperature IS NULL OR quality IS NULL THEN 'missing_value'
+            WHEN month < 1 OR month > 12 THEN 'bad_month'
+            ELSE 'sensor_failure' END AS reason
+FROM readings
+WHERE temperature IS NULL OR quality IS NULL OR month < 1 OR month > 12 OR temperature = -9999.0
+"""
+
+LATEST_READINGS_SQL = """
+SELECT reading_id, station_id, year, month, temperature, quality, loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY loaded_at DESC) AS rn FROM readings)
+WHERE rn = 1
+"""
+
+_USABLE_CURRENT_SQL = f"""
+usable AS (
+  SELECT * FROM ({LATEST_READINGS_SQL})
+  WHERE temperature IS NOT NULL AND quality IS NOT NULL AND month BETWEEN 1 AND 12
+    AND temperature <> -9999.0 AND quality >= 0.25
+)"""
+
+CURRENT_MONTHLY_AVERAGE_SQL = f"""
+WITH {_USABLE_CURRENT_SQL}
+SELECT year, month, avg(temperature) AS avg_value, count(*)::BIGINT AS readings
+FROM usable GROUP BY year, month
+"""
+
+CURRENT_STATION_MONTHLY_AVERAGE_SQL = f"""
+WITH {_USABLE_CURRENT_SQL}
+SELECT station_id, year, month, avg(temperature) AS avg_value, count(*)::BIGINT AS readings
+FROM usable GROUP BY station_id, year, month
+"""

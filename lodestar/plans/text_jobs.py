@@ -92,3 +92,42 @@ def flat_map_user_function(spark: SparkSession, tables_dir: str, fn=words_with_p
     """``(line_id, position, word)`` from a user row function on every line."""
     lines = _lines(spark, tables_dir).select("line_id", "value")
     return flat_map(lines, fn, "line_id bigint, position int, word string")
+
+
+# --- reference SQL (DuckDB dialect, over a view ``prose_lines``) ---------------------------
+
+_KEPT_WORDS_SQL = r"""
+kept AS (
+  SELECT line_id, file_name, w AS word
+  FROM (SELECT line_id, file_name,
+               unnest(regexp_extract_all(lower(value), '[\p{L}\p{N}]+')) AS w
+        FROM prose_lines)
+  WHERE w NOT IN ('the', 'to', 'and', 'in')
+)"""
+
+KEPT_WORD_COUNTS_SQL = f"""
+WITH {_KEPT_WORDS_SQL}
+SELECT word, count(*)::BIGINT AS n FROM kept GROUP BY word
+"""
+
+WORD_POSITIONS_SQL = r"""
+SELECT line_id, unnest(range(1, len(w) + 1))::INTEGER AS position, unnest(w) AS word
+FROM (SELECT line_id, regexp_extract_all(lower(value), '[\p{L}\p{N}]+') AS w FROM prose_lines)
+"""
+
+WORD_COUNTS_PER_FILE_SQL = f"""
+WITH {_KEPT_WORDS_SQL}
+SELECT file_name, word, count(*)::BIGINT AS n FROM kept GROUP BY file_name, word
+"""
+
+TOP_100_WORDS_SQL = f"""
+WITH {_KEPT_WORDS_SQL},
+counts AS (SELECT word, count(*)::BIGINT AS n FROM kept GROUP BY word)
+SELECT (row_number() OVER (ORDER BY n DESC, word ASC))::INTEGER AS rank, word, n
+FROM counts ORDER BY n DESC, word ASC LIMIT 100
+"""
+
+DISTINCT_WORD_TOTALS_SQL = f"""
+WITH {_KEPT_WORDS_SQL}
+SELECT count(DISTINCT word)::BIGINT AS distinct_words, count(word)::BIGINT AS occurrences FROM kept
+"""

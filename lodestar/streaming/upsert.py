@@ -1,15 +1,18 @@
-"""A keyed table that keeps the latest row per key, merged batch by batch.
+"""Batch-numbered snapshot tables, the state of the incremental jobs.
 
-Each merged batch writes a new snapshot folder ``batch_<id>``, computed from
-the snapshot of the previous batch and the batch's rows only.  Re-running a
-batch after a stop therefore rewrites the same snapshot, and the table never
-mixes a half-written batch with a finished one: readers use the newest
-snapshot that has its ``_SUCCESS`` marker.
+A table lives in one folder; every merged batch writes a complete new
+snapshot ``batch_<id>`` computed only from the previous committed snapshot
+and the batch's own rows.  Re-running a batch after a stop therefore rewrites
+exactly the same snapshot, and readers never see a half-written batch: they
+use the newest snapshot that carries Spark's ``_SUCCESS`` marker.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodestar.operators.relational import latest_by_key
 from lodestar.sources.storage import child_names, is_complete
@@ -17,32 +20,63 @@ from lodestar.sources.storage import child_names, is_complete
 _PREFIX = "batch_"
 
 
-class LatestTable:
-    """Latest row per ``key`` by ``order`` (ties must be identical rows)."""
+class Snapshots:
+    """Committed, batch-numbered snapshots of one table under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order: str):
-        self.spark, self.path, self.key, self.order = spark, path.rstrip("/"), key, order
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
 
-    def _snapshot_path(self, batch_id: int) -> str:
+    def path_for(self, batch_id: int) -> str:
         return f"{self.path}/{_PREFIX}{batch_id:010d}"
 
-    def committed_batches(self) -> list[int]:
-        ids = [int(n[len(_PREFIX):]) for n in child_names(self.spark, self.path) if n.startswith(_PREFIX)]
-        return sorted(i for i in ids if is_complete(self.spark, self._snapshot_path(i)))
+    def committed(self) -> list[int]:
+        ids = [int(n[len(_PREFIX):]) for n in child_names(self.spark, self.path)
+               if n.startswith(_PREFIX) and n[len(_PREFIX):].isdigit()]
+        return sorted(i for i in ids if is_complete(self.spark, self.path_for(i)))
+
+    def latest(self, before: int | None = None) -> DataFrame | None:
+        """Newest committed snapshot (with an id below ``before`` when given)."""
+        ids = [i for i in self.committed() if before is None or i < before]
+        return self.spark.read.parquet(self.path_for(ids[-1])) if ids else None
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(self.path_for(batch_id))
+
+    def all_batches(self, schema: str) -> DataFrame:
+        """Union of every committed snapshot (for append-only tables)."""
+        ids = self.committed()
+        if not ids:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[self.path_for(i) for i in ids])
+
 
-    def _snapshot_before(self, batch_id: int) -> DataFrame | None:
-        earlier = [i for i in self.committed_batches() if i < batch_id]
-        return self.spark.read.parquet(self._snapshot_path(earlier[-1])) if earlier else None
+def merge_sums(previous: DataFrame | None, delta: DataFrame, keys: list[str],
+               values: list[str]) -> DataFrame:
+    """Add ``delta``'s value columns to ``previous`` per key (new keys appear)."""
+    rows = delta if previous is None else previous.select(*keys, *values).unionByName(
+        delta.select(*keys, *values))
+    return rows.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
+
+
+class LatestTable:
+    """Keyed table holding the latest row per ``key`` by ``order``.
+
+    Rows tying on (key, order) must be identical, as exact re-deliveries are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, order: str):
+        self.key, self.order = key, order
+        self.snapshots = Snapshots(spark, path)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge ``batch`` as batch number ``batch_id`` (idempotent)."""
-        previous = self._snapshot_before(batch_id)
+    def merge(self, batch: DataFrame, batch_id: int,
+              on_change: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Merge ``batch`` as batch number ``batch_id`` (idempotent) and return
+        the new snapshot as read back from storage."""
+        previous = self.snapshots.latest(before=batch_id)
         rows = batch if previous is None else previous.unionByName(batch.select(*previous.columns))
-        latest_by_key(rows, self.key, self.order).write.mode("overwrite").parquet(
-            self._snapshot_path(batch_id)
-        )
+        self.snapshots.write(latest_by_key(rows, self.key, self.order), batch_id)
+        return self.snapshots.latest(before=batch_id + 1)
 
     def current(self) -> DataFrame | None:
         """The newest committed snapshot, or None before the first batch."""
-        done = self.committed_batches()
-        return self.spark.read.parquet(self._snapshot_path(done[-1])) if done else None
+        return self.snapshots.latest()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,16 +12,22 @@ from pyspark.sql import functions as F
 _DECIMAL_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
-def split_keep_inner(col: Column, separator_class: str) -> Column:
-    """Split at every single separator, dropping empty pieces at the end only.
+def split_keep_inner(col: Column, separators: str) -> Column:
+    """Split at every single separator character, dropping empty pieces at
+    the end only.
 
-    ``separator_class`` is the body of a regex character class, e.g. `` \\t,``.
-    Two separators in a row leave an empty piece between them; a value made of
+    ``separators`` lists the separator characters, e.g. ``"\\t ,"``.  Two
+    separators in a row leave an empty piece between them; a value made of
     separators only (or empty) gives an empty array; null stays null.
+
+    All separators are first mapped to the first one, so the split is on one
+    literal character (Java's split then needs no regular expression).
     """
-    stripped = F.regexp_replace(col, f"[{separator_class}]+\\z", "")
+    first = separators[0]
+    uniform = F.translate(col, separators[1:], first * (len(separators) - 1)) if len(separators) > 1 else col
+    stripped = F.rtrim(uniform, F.lit(first))
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
-        F.split(stripped, f"[{separator_class}]", -1)
+        F.split(stripped, re.escape(first), -1)
     )
 
 
@@ -30,3 +38,14 @@ def is_decimal_long(piece: Column) -> Column:
     """
     ok = piece.rlike(_DECIMAL_INTEGER) & piece.try_cast("bigint").isNotNull()
     return F.coalesce(ok, F.lit(False))
+
+
+def with_computed(df, **columns: Column):
+    """Add columns computed exactly once per row.
+
+    The columns come out of a one-row generator.  The optimizer cannot push a
+    later filter below a generator by substituting the column definitions,
+    so an expensive split is not repeated inside every filter that uses it.
+    """
+    fields = [expr.alias(name) for name, expr in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))

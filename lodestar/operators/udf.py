@@ -4,7 +4,7 @@ round trip per row.
 
 * :func:`flat_map` - a function from one row to zero or more rows,
 * :func:`group_reduce` - a function over all rows sharing a key, fed as a
-  stream of batches so that a huge group never has to fit in memory,
+  stream of Arrow batches so that a huge group never has to fit in memory,
 * :func:`map_with_side_input` - a function over row batches that also sees a
   small side table in full (shipped once to every task).
 """
@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -52,16 +53,18 @@ def flat_map(df: DataFrame, fn: Callable[[dict[str, Any]], Iterable[Sequence[Any
 
 
 def group_reduce(df: DataFrame, keys: Sequence[str],
-                 fn: Callable[[tuple, Iterator[pd.DataFrame]], Iterable[pd.DataFrame]],
+                 fn: Callable[[tuple, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                  schema: T.StructType | str) -> DataFrame:
     """Apply ``fn(key, batches)`` to every group of rows sharing ``keys``.
 
-    ``batches`` yields the group's rows as pandas DataFrames one Arrow batch
-    at a time, so a group holding a large share of all rows is folded in
-    bounded memory.  Every row of a group reaches the same call.
+    ``key`` is a tuple of Arrow scalars and ``batches`` yields the group's rows
+    one Arrow record batch at a time, so a group holding a large share of all
+    rows is folded in bounded memory.  Every row of a group reaches the same
+    call.  ``fn`` must carry the type hints
+    ``(Tuple[pa.Scalar, ...], Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]``.
     """
     ship_to_executors(df.sparkSession)
-    return df.groupBy(*keys).applyInPandas(fn, _schema(schema, df))
+    return df.groupBy(*keys).applyInArrow(fn, _schema(schema, df))
 
 
 def map_with_side_input(df: DataFrame, side: DataFrame,

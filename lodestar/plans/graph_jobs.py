@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import Tuple
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -231,13 +233,13 @@ def cascade_parameter_sweep(spark: SparkSession, tables_dir: str,
     )
 
 
-def count_group_rows(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def count_group_rows(key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reference group function: the key and its number of rows, folded one
     batch at a time."""
     n = 0
     for batch in batches:
-        n += len(batch)
-    yield pd.DataFrame({"id": [key[0]], "degree": [n]})
+        n += batch.num_rows
+    yield pa.RecordBatch.from_pydict({"id": [key[0].as_py()], "degree": [n]})
 
 
 def group_reduce_user_function(spark: SparkSession, tables_dir: str, fn=count_group_rows) -> DataFrame:

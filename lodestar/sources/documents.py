@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.functions.parsing import split_keep_inner
+from lodestar.functions.parsing import split_keep_inner, with_computed
 
 
 def _with_pieces(lines: DataFrame, value_col: str) -> DataFrame:
-    return lines.withColumn("_p", split_keep_inner(F.col(value_col), "\t"))
+    return with_computed(lines, _p=split_keep_inner(F.col(value_col), "\t"))
 
 
 def parse_labelled_documents(lines: DataFrame, strict: bool = False, value_col: str = "value",

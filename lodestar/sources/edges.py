@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.functions.parsing import is_decimal_long, split_keep_inner
+from lodestar.functions.parsing import is_decimal_long, split_keep_inner, with_computed
 
-_SEPARATORS = " \t,"
+_SEPARATORS = "\t ,"
 BAD_ID = "bad_id"
 NO_SIGN = "no_sign"
 
@@ -27,7 +27,7 @@ def _pieces(value: Column) -> Column:
 def _classified(lines: DataFrame, signed: bool, value_col: str) -> DataFrame:
     """Non-comment lines with their pieces and a malformation reason (or null)."""
     value = F.col(value_col)
-    body = lines.where(~value.startswith("%")).withColumn("_p", _pieces(value))
+    body = with_computed(lines.where(~value.startswith("%")), _p=_pieces(value))
     p1 = F.try_element_at(F.col("_p"), F.lit(1))
     p2 = F.try_element_at(F.col("_p"), F.lit(2))
     reason = F.when(~(is_decimal_long(p1) & is_decimal_long(p2)), F.lit(BAD_ID))

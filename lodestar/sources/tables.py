@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``.  Column pruning and filters
-    applied later are pushed into the Parquet scan by the optimizer."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` from ``tables_dir``.
+
+    Column pruning and filters applied later still reach the Parquet scan.
+    A table stored as fewer splits than the cluster runs tasks at once (for
+    example one file with one row group) is spread round-robin over that many
+    partitions, so per-row parsing does not run in a single task; a table with
+    enough splits is read as it is, without a shuffle.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        parallelism = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < parallelism:
+            df = df.repartition(parallelism)
+    return df

@@ -118,27 +118,31 @@ def score_table(
     doc_key: str = "line_no",
     group: Sequence[str] = (),
 ) -> DataFrame:
-    """``(*group, alpha, doc_key, _truth, candidate, score)`` for every document
-    and every label of its group's model; ``candidate`` is null (score
-    -Infinity) when the model has no label."""
+    """``(*group, alpha, doc_key, candidate, score)`` for every document and
+    every label of its group's model; ``candidate`` is null (score
+    -Infinity) when the model has no label.
+
+    Each smoothing value is its own sum column until after the shuffle, so
+    the rows are multiplied by the number of smoothing values only at the end.
+    """
     group = list(group)
-    alpha_values = F.array(*[F.lit(float(a)) for a in alphas])
+    alphas = [float(a) for a in alphas]
+    parts = [f"_p{i}" for i in range(len(alphas))]
     vocab = _vocab(model.conditionals, group)
 
     base_docs = _attach_labels(
-        docs.select(*group, doc_key, F.col("label").alias("_truth"), F.size("terms").alias("_len")),
-        model.sums, vocab, group,
+        docs.select(*group, doc_key, F.size("terms").alias("_len")), model.sums, vocab, group
     )
-    base = (
-        base_docs
-        .select(*group, doc_key, "_truth", "_len", "_V",
-                F.explode_outer("_labels").alias("_c"), F.explode(alpha_values).alias("alpha"))
-        .select(
-            *group, "alpha", doc_key, "_truth", F.col("_c.label").alias("candidate"),
-            F.when(F.col("_c.label").isNull(), F.lit(float("-inf"))).otherwise(
-                F.col("_len") * F.log(F.col("alpha") / (F.col("_c.total") + F.col("alpha") * F.col("_V")))
-            ).alias("_part"),
-        )
+    per_label = base_docs.select(*group, doc_key, "_len", "_V", F.explode_outer("_labels").alias("_c"))
+    no_label = F.col("_c.label").isNull()
+    base = per_label.select(
+        *group, doc_key, F.col("_c.label").alias("candidate"),
+        *[
+            F.when(no_label, F.lit(float("-inf"))).otherwise(
+                F.col("_len") * F.log(F.lit(a) / (F.col("_c.total") + F.lit(a) * F.col("_V")))
+            ).alias(name)
+            for a, name in zip(alphas, parts)
+        ],
     )
 
     tf = (
@@ -146,17 +150,18 @@ def score_table(
         .groupBy(*group, doc_key, "term").agg(F.count("*").alias("_tf"))
     )
     matched = tf.join(model.conditionals, [*group, "term"], "inner")
-    bonus = (
-        matched.select(*group, doc_key, F.col("label").alias("candidate"), "_tf", "n",
-                       F.explode(alpha_values).alias("alpha"))
-        .select(
-            *group, "alpha", doc_key, F.lit(None).cast("string").alias("_truth"), "candidate",
-            (F.col("_tf") * F.log((F.col("n") + F.col("alpha")) / F.col("alpha"))).alias("_part"),
-        )
+    bonus = matched.select(
+        *group, doc_key, F.col("label").alias("candidate"),
+        *[(F.col("_tf") * F.log((F.col("n") + F.lit(a)) / F.lit(a))).alias(name)
+          for a, name in zip(alphas, parts)],
     )
-    parts = base.unionByName(bonus)
-    return parts.groupBy(*group, "alpha", doc_key, "candidate").agg(
-        F.max("_truth").alias("_truth"), F.sum("_part").alias("score")
+    summed = base.unionByName(bonus).groupBy(*group, doc_key, "candidate").agg(
+        *[F.sum(name).alias(name) for name in parts]
+    )
+    per_alpha = F.array(*[F.struct(F.lit(a).alias("alpha"), F.col(name).alias("score"))
+                          for a, name in zip(alphas, parts)])
+    return summed.select(*group, doc_key, "candidate", F.inline(per_alpha)).select(
+        *group, "alpha", doc_key, "candidate", "score"
     )
 
 
@@ -170,11 +175,10 @@ def label_scores(docs: DataFrame, model: CountModel, alpha: float = 1.0,
 def _best(scores: DataFrame, doc_key: str, group: Sequence[str]) -> DataFrame:
     order = F.struct(-F.round(F.col("score"), 6), F.col("candidate"))
     best = scores.groupBy(*group, "alpha", doc_key).agg(
-        F.max("_truth").alias("label"),
         F.min_by(F.struct("candidate", "score"), order).alias("_b"),
     )
     return best.select(
-        *group, "alpha", doc_key, "label",
+        *group, "alpha", doc_key,
         F.coalesce(F.col("_b.candidate"), F.lit("")).alias("predicted"),
         F.coalesce(F.col("_b.score"), F.lit(float("-inf"))).alias("score"),
     )
@@ -182,8 +186,13 @@ def _best(scores: DataFrame, doc_key: str, group: Sequence[str]) -> DataFrame:
 
 def classify_batched(docs: DataFrame, model: CountModel, alphas: Sequence[float] = (1.0,),
                      doc_key: str = "line_no", group: Sequence[str] = ()) -> DataFrame:
-    """``(*group, alpha, doc_key, label, predicted, score)``."""
-    return _best(score_table(docs, model, alphas, doc_key, group), doc_key, group)
+    """``(*group, alpha, doc_key, label, predicted, score)``.  The true label
+    is joined back per document after the arg-max."""
+    best = _best(score_table(docs, model, alphas, doc_key, group), doc_key, group)
+    truth = docs.select(*group, doc_key, "label")
+    return best.join(truth, [*group, doc_key], "inner").select(
+        *group, "alpha", doc_key, "label", "predicted", "score"
+    )
 
 
 def classify(docs: DataFrame, model: CountModel, alpha: float = 1.0,

@@ -4,13 +4,13 @@ Vertices are derived from the edges.  Per-vertex tables are built with one
 scan of the edges: each edge contributes its source and its target through a
 single ``explode``, and one ``groupBy`` (partial aggregation on the map side,
 so hub vertices are pre-counted before the shuffle) yields every per-vertex
-count at once.  Graph-wide totals such as the vertex count are scalar
-subqueries over that table, so nothing is collected to the driver.
+count at once.  Graph-wide totals come out of the same plan, so nothing is
+collected to the driver and the edges are shuffled once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.draws import at_least_one_success, keyed_uniform
@@ -58,13 +58,15 @@ def vertex_count(edges: DataFrame) -> DataFrame:
     )
 
 
-def _histogram(per_vertex: DataFrame, degree_col: str, total: Column) -> DataFrame:
-    return (
-        per_vertex.where(F.col(degree_col) > 0)
-        .groupBy(F.col(degree_col).alias("degree"))
-        .agg(F.count("*").alias("_n"))
-        .select("degree", (F.col("_n") / total).alias("probability"))
-    )
+def _share_of_all(histogram: DataFrame, count_col: str, total: Column) -> Column:
+    """count / V, with V the total over the whole histogram.
+
+    The histogram has one row per distinct degree value, at most about
+    sqrt(2 * edges) rows however large the graph, so its total is taken with
+    a window over the histogram itself rather than a second pass over the
+    edges.
+    """
+    return F.col(count_col) / F.sum(total).over(Window.partitionBy())
 
 
 def degree_distribution(edges: DataFrame, direction: str = "out") -> DataFrame:
@@ -72,12 +74,13 @@ def degree_distribution(edges: DataFrame, direction: str = "out") -> DataFrame:
 
     The denominator V counts every vertex over both ends, so the probabilities
     sum to (vertices with degree >= 1) / V, which may be below 1.
-    ``direction`` is 'out' or 'in'.
+    ``direction`` is 'out' or 'in'.  One pass: per-vertex degrees, then a
+    histogram that keeps degree 0 so that its total is V.
     """
     col = {"out": "out_degree", "in": "in_degree"}[direction]
-    v = vertex_table(edges)
-    total = v.select(F.count("*")).scalar()
-    return _histogram(v, col, total)
+    histogram = vertex_table(edges).groupBy(F.col(col).alias("degree")).agg(F.count("*").alias("_n"))
+    shares = histogram.select("degree", _share_of_all(histogram, "_n", F.col("_n")).alias("probability"))
+    return shares.where(F.col("degree") > 0)
 
 
 def degree_counts(edges: DataFrame) -> DataFrame:
@@ -91,7 +94,6 @@ def signed_degree_distribution(edges: DataFrame) -> DataFrame:
     """``(is_friend, degree, probability)``: the out-degree distribution over
     friendly edges and over the others, each against all vertices."""
     v = vertex_table(edges, signed=True)
-    total = v.select(F.count("*")).scalar()
     split = v.select(
         F.explode(
             F.array(
@@ -100,12 +102,12 @@ def signed_degree_distribution(edges: DataFrame) -> DataFrame:
             )
         ).alias("s")
     ).select("s.*")
-    return (
-        split.where(F.col("d") > 0)
-        .groupBy("is_friend", F.col("d").alias("degree"))
-        .agg(F.count("*").alias("_n"))
-        .select("is_friend", "degree", (F.col("_n") / total).alias("probability"))
+    histogram = split.groupBy("is_friend", F.col("d").alias("degree")).agg(F.count("*").alias("_n"))
+    every_vertex_once = F.when(F.col("is_friend"), F.col("_n")).otherwise(F.lit(0))
+    shares = histogram.select(
+        "is_friend", "degree", _share_of_all(histogram, "_n", every_vertex_once).alias("probability")
     )
+    return shares.where(F.col("degree") > 0)
 
 
 def edge_pairs(edges: DataFrame) -> DataFrame:

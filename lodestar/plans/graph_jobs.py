@@ -58,11 +58,12 @@ def vertex_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approximate_vertex_count(spark: SparkSession, tables_dir: str,
-                             relative_sd: float = 0.005) -> DataFrame:
+                             relative_sd: float = 0.0075) -> DataFrame:
     """One row: vertices_estimate from a HyperLogLog++ sketch over both ends.
 
-    With a 0.5 % standard error the estimate stays inside 2 % with a wide
-    margin; each task keeps one fixed-size sketch however often hubs repeat.
+    relative_sd 0.0075 gives 2^15 registers (standard error about 0.6 %), so
+    the estimate stays inside 2 % with a margin of more than three standard
+    errors; each task keeps one fixed-size sketch however often hubs repeat.
     """
     edges = _signed(spark, tables_dir)
     ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))

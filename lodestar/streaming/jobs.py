@@ -31,6 +31,7 @@ from lodestar.functions.text import DEFAULT_STOP_WORDS
 from lodestar.operators import bayes, graph, relational, text
 from lodestar.sources.documents import parse_labelled_documents, quarantine_labelled_lines
 from lodestar.sources.edges import parse_signed_edges, quarantine_link_lines
+from lodestar.sources.storage import is_complete
 from lodestar.streaming.upsert import LatestTable, Snapshots, merge_sums
 
 
@@ -154,7 +155,18 @@ def start_classification(stream: DataFrame, model: bayes.CountModel, out_dir: st
                          checkpoint_dir: str, alpha: float = 1.0, corpus: str = "test",
                          available_now: bool = False) -> StreamingQuery:
     """Append ``(line_no, label, predicted, score)`` for every arriving
-    document of ``corpus``, scored against a fixed count model."""
+    document of ``corpus``, scored against a fixed count model.
+
+    The model is written once as Parquet to ``<out>/model`` (kept across
+    restarts), so micro-batches read a compact copy instead of recomputing it.
+    """
+    spark = stream.sparkSession
+    model_dir = f"{out_dir.rstrip('/')}/model"
+    for part, df in (("conditionals", model.conditionals), ("sums", model.sums)):
+        if not is_complete(spark, f"{model_dir}/{part}"):
+            df.write.mode("overwrite").parquet(f"{model_dir}/{part}")
+    model = bayes.CountModel(spark.read.parquet(f"{model_dir}/conditionals"),
+                             spark.read.parquet(f"{model_dir}/sums"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -235,7 +235,7 @@ def cascade_parameter_sweep(spark: SparkSession, tables_dir: str,
 
 
 def count_group_rows(key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reference group function: the key and its number of rows, folded one
+    """Example group function: the key and its number of rows, folded one
     batch at a time."""
     n = 0
     for batch in batches:
@@ -250,7 +250,7 @@ def group_reduce_user_function(spark: SparkSession, tables_dir: str, fn=count_gr
 
 
 def append_side_total(batch: pd.DataFrame, side: pd.DataFrame) -> pd.DataFrame:
-    """Reference side-input function: append the side table's vertex count."""
+    """Example side-input function: append the side table's vertex count."""
     return batch.assign(vertices=int(side["vertices"].iloc[0]))
 
 

@@ -1,2 +1,3 @@
-"""Incremental versions of the jobs on Structured Streaming, plus the keyed
-latest-value table they and the batch upsert job share."""
+"""Incremental versions of the jobs on Structured Streaming (``jobs``), the
+batch-numbered change logs their sinks write (``changelog``) and the keyed
+latest-row table shared with the batch upsert job (``upsert``)."""

@@ -1,22 +1,21 @@
 """Incremental jobs on Structured Streaming.
 
-Every job is a streaming query over a stream of input rows (for instance
-``spark.readStream.schema(...).parquet(folder)``) with a ``foreachBatch``
-sink.  For each micro-batch the sink
-
-1. writes the batch's malformed rows to ``<out>/quarantine/batch_<id>``,
-2. aggregates the batch on its own (partial aggregation, one shuffle),
-3. merges that into the keyed state snapshot ``<out>/state/batch_<id>``,
-   computed from the previous committed snapshot only,
-4. writes the refreshed result table ``<out>/result/batch_<id>``.
-
-Spark's checkpoint (``checkpoint_dir``) records which input each batch id
-covers, so after a stop the query resumes after the last committed batch, and
-a batch that was cut short is replayed with the same id and rows.  Because
-every write of batch ``id`` depends only on snapshots with smaller ids, the
-replay rewrites identical folders: nothing is lost or counted twice.
-
-Result readers (``*_table``) return the newest committed result.
+Each job takes a streaming DataFrame of input rows (for instance
+``spark.readStream.schema(...).parquet(folder)``), an output folder and a
+checkpoint folder, and starts:
+
+* a stateful query whose state (per-word counts, per-vertex degrees, the
+  current row of every reading id, per-(label, term) counts) is kept in
+  Structured Streaming's state store, in update mode, with a ``foreachBatch``
+  sink that writes only the changed keys to ``<out>/changes/batch_<id>``;
+* where input lines can be malformed, a second, append-mode query writing
+  those lines to ``<out>/quarantine`` through the exactly-once file sink.
+
+The checkpoint records which input each batch id covers and the state after
+it, so a stopped query resumes after its last committed batch and a batch cut
+short is replayed with the same id, rows and starting state; the sink
+rewrites that batch's folder with the same rows.  Nothing is lost or counted
+twice.  The ``*_table`` readers give the current result from the change log.
 """
 
 from __future__ import annotations
@@ -28,161 +27,210 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lodestar.functions.text import DEFAULT_STOP_WORDS
-from lodestar.operators import bayes, graph, relational, text
+from lodestar.operators import bayes, relational, text
 from lodestar.sources.documents import parse_labelled_documents, quarantine_labelled_lines
 from lodestar.sources.edges import parse_signed_edges, quarantine_link_lines
-from lodestar.sources.storage import is_complete
-from lodestar.streaming.upsert import LatestTable, Snapshots, merge_sums
+from lodestar.sources.storage import is_complete, path_exists
+from lodestar.streaming.changelog import ChangeLog
+from lodestar.streaming.upsert import Snapshots
 
 
-def _start(stream: DataFrame, handler, checkpoint_dir: str, name: str,
-           available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
-    writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+class IncrementalJob:
+    """The streaming queries of one incremental job."""
 
+    def __init__(self, queries: list[StreamingQuery]):
+        self.queries = queries
 
-def _tables(spark: SparkSession, out_dir: str) -> tuple[Snapshots, Snapshots, Snapshots]:
-    out = out_dir.rstrip("/")
-    return (Snapshots(spark, f"{out}/state"), Snapshots(spark, f"{out}/result"),
-            Snapshots(spark, f"{out}/quarantine"))
+    def await_termination(self) -> None:
+        """Wait for every query; re-raise the first failure."""
+        for q in self.queries:
+            q.awaitTermination()
+        for q in self.queries:
+            if q.exception() is not None:
+                raise RuntimeError(str(q.exception()))
 
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
 
-def result_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The newest committed result of an incremental job."""
-    return Snapshots(spark, f"{out_dir.rstrip('/')}/result").latest()
+
+def _trigger(writer, available_now: bool):
+    return writer.trigger(availableNow=True) if available_now else writer
+
+
+def _changes_query(aggregated: DataFrame, out_dir: str, keys: list[str], checkpoint_dir: str,
+                   name: str, available_now: bool) -> StreamingQuery:
+    path = f"{out_dir.rstrip('/')}/changes"
+
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        ChangeLog(changes.sparkSession, path, keys).write(changes, batch_id)
+
+    writer = (aggregated.writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/state").queryName(name))
+    return _trigger(writer, available_now).start()
+
+
+def _quarantine_query(rejects: DataFrame, out_dir: str, checkpoint_dir: str, name: str,
+                      available_now: bool) -> StreamingQuery:
+    writer = (rejects.writeStream.outputMode("append").format("parquet")
+              .option("path", f"{out_dir.rstrip('/')}/quarantine")
+              .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/quarantine")
+              .queryName(f"{name}_quarantine"))
+    return _trigger(writer, available_now).start()
+
+
+def _changes(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
+    return ChangeLog(spark, f"{out_dir.rstrip('/')}/changes", keys).current(schema)
+
+
+def quarantine_table(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """Rows set aside so far by a job's quarantine query (read through the
+    file sink's commit log, so files of an unfinished batch are not seen)."""
+    path = f"{out_dir.rstrip('/')}/quarantine"
+    if not path_exists(spark, f"{path}/_spark_metadata"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 # --- word counts --------------------------------------------------------------------------
 
 def start_word_count(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                      stop_words: Iterable[str] = DEFAULT_STOP_WORDS,
-                     available_now: bool = False) -> StreamingQuery:
+                     available_now: bool = False) -> IncrementalJob:
     """Keep ``(word, n)`` current over a stream of text lines (``value``)."""
-    stops = list(stop_words)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = _tables(spark, out_dir)[0]
-        delta = text.word_count(batch.select("value"), stops)
-        merged = merge_sums(state.latest(before=batch_id), delta, ["word"], ["n"])
-        state.write(merged, batch_id)
+    counts = text.word_count(stream.select("value"), stop_words)
+    return IncrementalJob([_changes_query(counts, out_dir, ["word"], checkpoint_dir, "word_count", available_now)])
 
-    return _start(stream, handle, checkpoint_dir, "word_count", available_now)
 
-
-def word_count_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The current ``(word, n)`` table of :func:`start_word_count` (its state)."""
-    return Snapshots(spark, f"{out_dir.rstrip('/')}/state").latest()
+def word_count_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(word, n)`` as of the last committed batch."""
+    return _changes(spark, out_dir, ["word"], "word string, n bigint")
 
 
 # --- out-degree distribution --------------------------------------------------------------
 
 def start_out_degree_distribution(stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                                  available_now: bool = False) -> StreamingQuery:
-    """Keep ``(degree, probability)`` current over a stream of link lines
-    (``line_no``, ``value``).  State: one row per vertex seen so far with its
-    out-degree (0 for vertices only seen as targets)."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state, result, quarantine = _tables(spark, out_dir)
-        lines = batch.select("line_no", "value").persist()
-        quarantine.write(quarantine_link_lines(lines), batch_id)
-        delta = graph.vertex_table(parse_signed_edges(lines)).select("id", "out_degree")
-        merged = merge_sums(state.latest(before=batch_id), delta, ["id"], ["out_degree"])
-        state.write(merged, batch_id)
-        vertices = state.latest(before=batch_id + 1)
-        total = vertices.select(F.count("*")).scalar()
-        dist = (
-            vertices.where(F.col("out_degree") > 0).groupBy(F.col("out_degree").alias("degree"))
-            .agg(F.count("*").alias("_n")).select("degree", (F.col("_n") / total).alias("probability"))
-        )
-        result.write(dist, batch_id)
-        lines.unpersist()
-
-    return _start(stream, handle, checkpoint_dir, "out_degree_distribution", available_now)
+                                  available_now: bool = False) -> IncrementalJob:
+    """Keep per-vertex out-degrees (0 for vertices seen only as targets) over
+    a stream of link lines (``line_no``, ``value``); malformed lines go to
+    the quarantine."""
+    edges = parse_signed_edges(stream.select("line_no", "value"))
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("src").alias("id"), F.lit(1).alias("o")),
+        F.struct(F.col("dst").alias("id"), F.lit(0).alias("o")),
+    )).alias("e")).select("e.*")
+    degrees = ends.groupBy("id").agg(F.sum("o").cast("bigint").alias("out_degree"))
+    return IncrementalJob([
+        _changes_query(degrees, out_dir, ["id"], checkpoint_dir, "out_degrees", available_now),
+        _quarantine_query(quarantine_link_lines(stream.select("line_no", "value")), out_dir,
+                          checkpoint_dir, "out_degrees", available_now),
+    ])
+
+
+def out_degree_distribution_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(degree, probability)`` of all lines read so far."""
+    from lodestar.operators.graph import _share_of_all
+
+    vertices = _changes(spark, out_dir, ["id"], "id bigint, out_degree bigint")
+    histogram = vertices.groupBy(F.col("out_degree").alias("degree")).agg(F.count("*").alias("_n"))
+    shares = histogram.select("degree", _share_of_all(histogram, "_n", F.col("_n")).alias("probability"))
+    return shares.where(F.col("degree") > 0)
 
 
 # --- monthly averages over current readings -----------------------------------------------
 
+_READING_SCHEMA = ("reading_id bigint, station_id bigint, year int, month int, temperature double, "
+                   "quality double, loaded_at timestamp_ntz")
+
+
 def start_monthly_average(stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                          min_quality: float = 0.25, available_now: bool = False) -> StreamingQuery:
-    """Keep ``(year, month, avg_value, readings)`` current over a stream of
-    readings.  State: the current row of every reading_id (latest arrival
-    wins, so late rows and corrections apply whenever they arrive)."""
+                          available_now: bool = False) -> IncrementalJob:
+    """Keep the current row of every reading id (latest arrival wins, so late
+    rows and corrections apply whenever they arrive; nothing is dropped as
+    too late) over a stream of readings; unusable rows go to the quarantine."""
+    rows = stream.select(*relational.READING_COLUMNS)
+    others = [c for c in relational.READING_COLUMNS if c != "reading_id"]
+    current = rows.groupBy("reading_id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in others]), F.col("loaded_at")).alias("_r")
+    ).select("reading_id", *[F.col(f"_r.{c}").alias(c) for c in others])
+    return IncrementalJob([
+        _changes_query(current, out_dir, ["reading_id"], checkpoint_dir, "current_readings", available_now),
+        _quarantine_query(relational.quarantine_unusable_readings(rows), out_dir, checkpoint_dir,
+                          "current_readings", available_now),
+    ])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = LatestTable(spark, f"{out_dir.rstrip('/')}/state", "reading_id", "loaded_at")
-        _, result, quarantine = _tables(spark, out_dir)
-        rows = batch.select(*relational.READING_COLUMNS).persist()
-        quarantine.write(relational.quarantine_unusable_readings(rows), batch_id)
-        current = state.merge(rows, batch_id)
-        usable = relational.usable_readings(current)
-        result.write(relational.monthly_average(usable, min_quality, with_count=True), batch_id)
-        rows.unpersist()
 
-    return _start(stream, handle, checkpoint_dir, "monthly_average", available_now)
+def current_readings_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _changes(spark, out_dir, ["reading_id"], _READING_SCHEMA).select(*relational.READING_COLUMNS)
+
+
+def monthly_average_table(spark: SparkSession, out_dir: str, min_quality: float = 0.25) -> DataFrame:
+    """``(year, month, avg_value, readings)`` over the current usable readings."""
+    usable = relational.usable_readings(current_readings_table(spark, out_dir))
+    return relational.monthly_average(usable, min_quality, with_count=True)
 
 
 # --- Naive Bayes --------------------------------------------------------------------------
 
 def start_naive_bayes_training(stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                               corpus: str = "train", available_now: bool = False) -> StreamingQuery:
-    """Keep the count model ``(label, term, n, total)`` current over a stream
-    of labelled lines (``line_no``, ``corpus``, ``value``).  State: the
-    conditionals; the result joins them with the label totals."""
+                               corpus: str = "train", available_now: bool = False) -> IncrementalJob:
+    """Keep the conditionals ``n(label, term)`` current over a stream of
+    labelled lines (``line_no``, ``corpus``, ``value``)."""
+    lines = stream.where(F.col("corpus") == corpus).select("line_no", "corpus", "value")
+    docs = parse_labelled_documents(lines)
+    conditionals = bayes.term_occurrences(docs).groupBy("label", "term").agg(F.count("*").alias("n"))
+    return IncrementalJob([
+        _changes_query(conditionals, out_dir, ["label", "term"], checkpoint_dir, "nb_training", available_now),
+        _quarantine_query(quarantine_labelled_lines(lines), out_dir, checkpoint_dir, "nb_training",
+                          available_now),
+    ])
+
+
+def naive_bayes_model_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(label, term, n, total)`` as of the last committed batch."""
+    conditionals = _changes(spark, out_dir, ["label", "term"], "label string, term string, n bigint")
+    sums = conditionals.groupBy("label").agg(F.sum("n").cast("bigint").alias("total"))
+    return bayes.model_table(bayes.CountModel(conditionals, sums))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state, result, quarantine = _tables(spark, out_dir)
-        lines = batch.where(F.col("corpus") == corpus).select("line_no", "corpus", "value").persist()
-        quarantine.write(quarantine_labelled_lines(lines), batch_id)
-        delta = bayes.train(parse_labelled_documents(lines)).conditionals
-        merged = merge_sums(state.latest(before=batch_id), delta, ["label", "term"], ["n"])
-        state.write(merged, batch_id)
-        conditionals = state.latest(before=batch_id + 1)
-        sums = conditionals.groupBy("label").agg(F.sum("n").cast("bigint").alias("total"))
-        result.write(bayes.model_table(bayes.CountModel(conditionals, sums)), batch_id)
-        lines.unpersist()
 
-    return _start(stream, handle, checkpoint_dir, "naive_bayes_training", available_now)
+PREDICTION_SCHEMA = "line_no bigint, label string, predicted string, score double"
 
 
 def start_classification(stream: DataFrame, model: bayes.CountModel, out_dir: str,
                          checkpoint_dir: str, alpha: float = 1.0, corpus: str = "test",
-                         available_now: bool = False) -> StreamingQuery:
+                         available_now: bool = False) -> IncrementalJob:
     """Append ``(line_no, label, predicted, score)`` for every arriving
     document of ``corpus``, scored against a fixed count model.
 
-    The model is written once as Parquet to ``<out>/model`` (kept across
-    restarts), so micro-batches read a compact copy instead of recomputing it.
+    Scoring needs joins and aggregations within a batch only, so each
+    micro-batch is classified as a batch DataFrame in ``foreachBatch`` and its
+    predictions replace ``<out>/predictions/batch_<id>``.  The model is written
+    once as Parquet to ``<out>/model`` (kept across restarts).
     """
     spark = stream.sparkSession
     model_dir = f"{out_dir.rstrip('/')}/model"
     for part, df in (("conditionals", model.conditionals), ("sums", model.sums)):
         if not is_complete(spark, f"{model_dir}/{part}"):
             df.write.mode("overwrite").parquet(f"{model_dir}/{part}")
-    model = bayes.CountModel(spark.read.parquet(f"{model_dir}/conditionals"),
+    fixed = bayes.CountModel(spark.read.parquet(f"{model_dir}/conditionals"),
                              spark.read.parquet(f"{model_dir}/sums"))
+    lines = stream.where(F.col("corpus") == corpus).select("line_no", "corpus", "value")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _, result, quarantine = _tables(spark, out_dir)
-        lines = batch.where(F.col("corpus") == corpus).select("line_no", "corpus", "value").persist()
-        quarantine.write(quarantine_labelled_lines(lines), batch_id)
-        predictions = bayes.classify(parse_labelled_documents(lines), model, alpha)
-        result.write(predictions.select("line_no", "label", "predicted", "score"), batch_id)
-        lines.unpersist()
+        predictions = bayes.classify(parse_labelled_documents(batch), fixed, alpha)
+        Snapshots(batch.sparkSession, f"{out_dir.rstrip('/')}/predictions").write(
+            predictions.select("line_no", "label", "predicted", "score"), batch_id)
 
-    return _start(stream, handle, checkpoint_dir, "classification", available_now)
-
-
-PREDICTION_SCHEMA = "line_no bigint, label string, predicted string, score double"
+    writer = (lines.writeStream.foreachBatch(handle)
+              .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/predictions")
+              .queryName("classification"))
+    return IncrementalJob([
+        _trigger(writer, available_now).start(),
+        _quarantine_query(quarantine_labelled_lines(lines), out_dir, checkpoint_dir, "classification",
+                          available_now),
+    ])
 
 
 def predictions_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every prediction appended so far (one folder per batch)."""
-    return Snapshots(spark, f"{out_dir.rstrip('/')}/result").all_batches(PREDICTION_SCHEMA)
+    return Snapshots(spark, f"{out_dir.rstrip('/')}/predictions").all_batches(PREDICTION_SCHEMA)

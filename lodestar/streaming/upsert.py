@@ -1,4 +1,4 @@
-"""Batch-numbered snapshot tables, the state of the incremental jobs.
+"""Batch-numbered snapshot tables and a keyed latest-row table built on them.
 
 A table lives in one folder; every merged batch writes a complete new
 snapshot ``batch_<id>`` computed only from the previous committed snapshot
@@ -9,10 +9,7 @@ use the newest snapshot that carries Spark's ``_SUCCESS`` marker.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodestar.operators.relational import latest_by_key
 from lodestar.sources.storage import child_names, is_complete
@@ -50,14 +47,6 @@ class Snapshots:
         return self.spark.read.schema(schema).parquet(*[self.path_for(i) for i in ids])
 
 
-def merge_sums(previous: DataFrame | None, delta: DataFrame, keys: list[str],
-               values: list[str]) -> DataFrame:
-    """Add ``delta``'s value columns to ``previous`` per key (new keys appear)."""
-    rows = delta if previous is None else previous.select(*keys, *values).unionByName(
-        delta.select(*keys, *values))
-    return rows.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
-
-
 class LatestTable:
     """Keyed table holding the latest row per ``key`` by ``order``.
 
@@ -68,8 +57,7 @@ class LatestTable:
         self.key, self.order = key, order
         self.snapshots = Snapshots(spark, path)
 
-    def merge(self, batch: DataFrame, batch_id: int,
-              on_change: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Merge ``batch`` as batch number ``batch_id`` (idempotent) and return
         the new snapshot as read back from storage."""
         previous = self.snapshots.latest(before=batch_id)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import bayes, graph, relational, text
 from lodestar.sources.documents import parse_labelled_documents
-from lodestar.sources.edges import parse_signed_edges
+from lodestar.sources.edges import parse_signed_edges, quarantine_link_lines
 from lodestar.sources.tables import read_table
 from lodestar.streaming import jobs
 from tests.conftest import rows_of
@@ -30,9 +30,8 @@ def stream(spark, folder, schema):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
-def run(query):
-    query.awaitTermination()
-    assert query.exception() is None
+def run(job):
+    job.await_termination()
 
 
 def test_word_count_stream_survives_a_restart(spark, sf0001, tmp_path):
@@ -53,17 +52,19 @@ def test_replaying_a_batch_changes_nothing(spark, sf0001, tmp_path):
     write_chunks(lines, feed, "line_no", 3)
     run(jobs.start_out_degree_distribution(stream(spark, feed, lines.schema), out, ckpt, available_now=True))
     expected = rows_of(graph.degree_distribution(parse_signed_edges(lines)))
-    assert rows_of(jobs.result_table(spark, out)) == expected
+    assert rows_of(jobs.out_degree_distribution_table(spark, out)) == expected
+    rejects = rows_of(jobs.quarantine_table(spark, out, "line_no bigint, value string, reason string"))
+    assert rejects == rows_of(quarantine_link_lines(lines))
     # Forget that the last batch was committed, as after a crash before its
     # commit: the restarted query replays it with the same id and rows.
-    commits = os.path.join(ckpt, "commits")
+    commits = os.path.join(ckpt, "state", "commits")
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
     os.remove(os.path.join(commits, str(last)))
     crc = os.path.join(commits, f".{last}.crc")
     if os.path.exists(crc):
         os.remove(crc)
     run(jobs.start_out_degree_distribution(stream(spark, feed, lines.schema), out, ckpt, available_now=True))
-    assert rows_of(jobs.result_table(spark, out)) == expected
+    assert rows_of(jobs.out_degree_distribution_table(spark, out)) == expected
 
 
 def test_monthly_stream_applies_late_rows_and_corrections(spark, tmp_path):
@@ -84,8 +85,9 @@ def test_monthly_stream_applies_late_rows_and_corrections(spark, tmp_path):
     feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     write_chunks(df, feed, "loaded_at", 3)
     run(jobs.start_monthly_average(stream(spark, feed, df.schema), out, ckpt, available_now=True))
-    assert rows_of(jobs.result_table(spark, out)) == [(1999, 12, 5.0, 1), (2000, 1, 25.0, 2)]
-    assert rows_of(jobs.result_table(spark, out)) == rows_of(relational.current_monthly_average(df))
+    assert rows_of(jobs.monthly_average_table(spark, out)) == [(1999, 12, 5.0, 1), (2000, 1, 25.0, 2)]
+    assert rows_of(jobs.monthly_average_table(spark, out)) == rows_of(relational.current_monthly_average(df))
+    assert rows_of(jobs.current_readings_table(spark, out)) == rows_of(relational.current_readings(df))
 
 
 def test_naive_bayes_streams_equal_the_batch_jobs(spark, sf0001, tmp_path):
@@ -96,7 +98,7 @@ def test_naive_bayes_streams_equal_the_batch_jobs(spark, sf0001, tmp_path):
     model = bayes.train(docs.where(F.col("corpus") == "train"))
     out, ckpt = str(tmp_path / "train"), str(tmp_path / "train-ckpt")
     run(jobs.start_naive_bayes_training(stream(spark, feed, lines.schema), out, ckpt, available_now=True))
-    assert rows_of(jobs.result_table(spark, out)) == rows_of(bayes.model_table(model))
+    assert rows_of(jobs.naive_bayes_model_table(spark, out)) == rows_of(bayes.model_table(model))
     out, ckpt = str(tmp_path / "test"), str(tmp_path / "test-ckpt")
     run(jobs.start_classification(stream(spark, feed, lines.schema), model, out, ckpt, available_now=True))
     expected = bayes.classify(docs.where(F.col("corpus") == "test"), model)

@@ -168,3 +168,32 @@ def authors_without_books(authors: DataFrame, books: DataFrame, on: str = "autho
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     """One row per distinct row (nulls equal to nulls) with its number of copies."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+
+
+def delivery_profile(readings: DataFrame, grace_days: int = 10) -> DataFrame:
+    """Per station: rows, readings (distinct ids), redelivered_rows (exact
+    copies beyond the first), corrected_readings (ids delivered at more than
+    one time) and late_rows (rows that arrived more than ``grace_days`` days
+    after their month ended; rows with an impossible month are never late).
+
+    Three aggregation levels - delivery, reading, station - each partial on
+    the map side, so a station supplying a large share of rows is pre-counted
+    in every task.
+    """
+    valid_month = F.col("month").between(1, 12)
+    deadline = F.date_add(F.add_months(F.make_date(F.col("year"), F.col("month"), F.lit(1)), 1), grace_days)
+    late = F.when(valid_month, F.col("loaded_at") > deadline.cast("timestamp_ntz")).otherwise(F.lit(False))
+    deliveries = readings.groupBy("station_id", "reading_id", "loaded_at").agg(
+        F.count("*").alias("copies"), F.max(late.cast("int")).alias("late")
+    )
+    per_reading = deliveries.groupBy("station_id", "reading_id").agg(
+        F.sum("copies").alias("rows"), F.count("*").alias("deliveries"),
+        F.sum(F.col("copies") * F.col("late")).alias("late_rows"),
+    )
+    return per_reading.groupBy("station_id").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.count("*").alias("readings"),
+        F.sum(F.col("rows") - F.col("deliveries")).cast("bigint").alias("redelivered_rows"),
+        F.count_if(F.col("deliveries") > 1).cast("bigint").alias("corrected_readings"),
+        F.sum("late_rows").cast("bigint").alias("late_rows"),
+    )

@@ -76,6 +76,12 @@ def monthly_average_per_station(spark: SparkSession, tables_dir: str,
     ).select("station_id", "year", "month", "avg_value", "readings")
 
 
+def station_delivery_profile(spark: SparkSession, tables_dir: str, grace_days: int = 10) -> DataFrame:
+    """Per station: rows, readings, redelivered_rows, corrected_readings and
+    late_rows, a data-quality report of how readings are delivered."""
+    return ops.delivery_profile(_readings(spark, tables_dir), grace_days)
+
+
 # --- reference SQL (DuckDB dialect, over a view ``readings``) -------------------------------
 
 MONTHLY_AVERAGE_SQL = """
@@ -118,3 +124,22 @@ WITH {_USABLE_CURRENT_SQL}
 SELECT station_id, year, month, avg(temperature) AS avg_value, count(*)::BIGINT AS readings
 FROM usable GROUP BY station_id, year, month
 """
+
+STATION_DELIVERY_PROFILE_SQL = """
+WITH deliveries AS (
+  SELECT station_id, reading_id, loaded_at, count(*) AS copies,
+         max(CASE WHEN month BETWEEN 1 AND 12
+                  AND loaded_at > (make_date(year, month, 1) + INTERVAL 1 MONTH + INTERVAL 10 DAY)
+                  THEN 1 ELSE 0 END) AS late
+  FROM readings GROUP BY station_id, reading_id, loaded_at
+),
+per_reading AS (
+  SELECT station_id, reading_id, sum(copies) AS rows, count(*) AS deliveries, sum(copies * late) AS late_rows
+  FROM deliveries GROUP BY station_id, reading_id
+)
+SELECT station_id, sum(rows)::BIGINT AS rows, count(*)::BIGINT AS readings,
+       sum(rows - deliveries)::BIGINT AS redelivered_rows,
+       (count(*) FILTER (WHERE deliveries > 1))::BIGINT AS corrected_readings,
+       sum(late_rows)::BIGINT AS late_rows
+FROM per_reading GROUP BY station_id
+"""

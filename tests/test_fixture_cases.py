@@ -235,3 +235,22 @@ def test_integer_lists_group_by_value(spark, tmp_path):
     counts = rows_of(back.groupBy("numbers").count())
     assert counts == sorted([((2, 3), 2), ((3, 2), 1), ((), 1), (None, 1)],
                             key=lambda r: tuple((x is None, repr(x)) for x in r))
+
+
+def test_delivery_profile_counts_copies_corrections_and_late_rows(spark):
+    # Made-up deliveries: reading 1 is corrected 25 months late, reading 2 is
+    # delivered twice identically, reading 3 has an impossible month.
+    rows = [
+        (1, 500, 2000, 1, 10.0, 0.9, "2000-02-05 00:00:00"),
+        (1, 500, 2000, 1, 11.0, 0.9, "2002-03-01 00:00:00"),
+        (2, 500, 2000, 2, 20.0, 0.9, "2000-03-02 00:00:00"),
+        (2, 500, 2000, 2, 20.0, 0.9, "2000-03-02 00:00:00"),
+        (3, 7, 2000, 13, 5.0, 0.9, "2005-01-01 00:00:00"),
+        (4, 7, 2000, 12, 5.0, 0.9, "2001-01-11 00:00:01"),
+    ]
+    df = spark.createDataFrame(
+        rows, "reading_id bigint, station_id bigint, year int, month int, temperature double, "
+              "quality double, loaded_at string",
+    ).withColumn("loaded_at", F.to_timestamp_ntz("loaded_at"))
+    got = rows_of(relational.delivery_profile(df))
+    assert got == [(7, 2, 2, 0, 0, 1), (500, 4, 2, 1, 1, 1)]

@@ -27,6 +27,7 @@ CASES = [
     (R.current_readings, R.LATEST_READINGS_SQL),
     (R.monthly_average_current_readings, R.CURRENT_MONTHLY_AVERAGE_SQL),
     (R.monthly_average_per_station, R.CURRENT_STATION_MONTHLY_AVERAGE_SQL),
+    (R.station_delivery_profile, R.STATION_DELIVERY_PROFILE_SQL),
     (K.book_author_broadcast_join, K.BOOKS_WITH_AUTHOR_NAMES_SQL),
     (K.book_author_shuffle_join, K.BOOKS_WITH_AUTHOR_NAMES_SQL),
     (K.books_per_author, K.BOOKS_PER_AUTHOR_SQL),

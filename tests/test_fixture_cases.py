@@ -253,4 +253,4 @@ def test_delivery_profile_counts_copies_corrections_and_late_rows(spark):
               "quality double, loaded_at string",
     ).withColumn("loaded_at", F.to_timestamp_ntz("loaded_at"))
     got = rows_of(relational.delivery_profile(df))
-    assert got == [(7, 2, 2, 0, 0, 1), (500, 4, 2, 1, 1, 1)]
+    assert sorted(got) == [(7, 2, 2, 0, 0, 1), (500, 4, 2, 1, 1, 1)]

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import math
-import os
-
 import pytest
 from pyspark.sql import types as T
 

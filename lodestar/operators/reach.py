@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from lodestar.operators.graph import DEFAULT_SEED, edge_pairs, live_pair, seed_draw
 from lodestar.sources.storage import is_complete, path_exists, write_marker
 
-# Largest frontier, in rows, shipped whole to every task.  A frontier row is a
-# few longs, so 2 million rows stay far below executor memory.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest frontier, in rows, shipped whole to every task.  A frontier row is at
+# most three 8-byte values, so the hash table stays at a few tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def _hop_path(work_dir: str, k: int) -> str:

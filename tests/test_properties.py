@@ -210,3 +210,58 @@ def test_edge_reader_matches_plain_python(spark, values):
             assert bad.get(i) == want and i not in got
         else:
             assert got.get(i) == want and i not in bad
+
+
+def python_document(value: str):
+    pieces = python_pieces(value, "\t")
+    if len(pieces) < 2:
+        return None
+    return pieces[0], tuple(python_pieces(pieces[1], ","))
+
+
+doc_pieces = st.sampled_from(["a", "Sport ", "x", "", "β", "q,", ",", "x,,y"])
+doc_seps = st.sampled_from(["\t", ",", "\t\t", " "])
+
+
+@st.composite
+def document_line(draw):
+    parts = draw(st.lists(doc_pieces, min_size=0, max_size=4))
+    return "".join(p + (draw(doc_seps) if draw(st.booleans()) else "") for p in parts)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(document_line(), min_size=1, max_size=30))
+def test_document_reader_matches_plain_python(spark, values):
+    from lodestar.sources.documents import parse_labelled_documents, quarantine_labelled_lines
+
+    lines = spark.createDataFrame(pd.DataFrame({"line_no": range(len(values)), "value": values}))
+    got = {r.line_no: (r.label, tuple(r.terms)) for r in parse_labelled_documents(lines).collect()}
+    rejected = {r.line_no for r in quarantine_labelled_lines(lines).collect()}
+    for i, v in enumerate(values):
+        want = python_document(v)
+        if want is None:
+            assert i in rejected and i not in got
+        else:
+            assert got.get(i) == want and i not in rejected
+
+
+text_values = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_characters="\t\n\r",
+                                                                  blacklist_categories=("Cs",)), max_size=12))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-(2**63), 2**63 - 1)), text_values,
+                          st.one_of(st.none(), st.floats(allow_nan=False))), min_size=1, max_size=20))
+def test_tsv_round_trip_is_exact_apart_from_empty_strings(spark, tmp_path_factory, rows):
+    from pyspark.sql import types as T
+
+    from lodestar.sources.tsv import read_tsv, write_tsv
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("s", T.StringType()),
+                           T.StructField("x", T.DoubleType())])
+    folder = str(tmp_path_factory.mktemp("tsv") / "t")
+    write_tsv(spark.createDataFrame(rows, schema), folder)
+    back = rows_of(read_tsv(spark, folder, schema, empty_strings=["s"]), digits=17)
+    expected = rows_of(spark.createDataFrame([(k, "" if s is None else s, x) for k, s, x in rows], schema),
+                       digits=17)
+    assert back == expected

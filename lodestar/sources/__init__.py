@@ -2,12 +2,13 @@
 documents, tab-separated text and integer-list storage."""
 
 from lodestar.sources.documents import parse_labelled_documents, quarantine_labelled_lines
-from lodestar.sources.edges import parse_edges, parse_signed_edges, quarantine_link_lines
+from lodestar.sources.edges import drop_comments, parse_edges, parse_signed_edges, quarantine_link_lines
 from lodestar.sources.lines import read_lines, read_numbered_lines
 from lodestar.sources.tables import read_table
 from lodestar.sources.tsv import read_tsv, tsv_writable, write_tsv, write_tuples
 
 __all__ = [
+    "drop_comments",
     "parse_edges",
     "parse_labelled_documents",
     "parse_signed_edges",

@@ -20,6 +20,11 @@ BAD_ID = "bad_id"
 NO_SIGN = "no_sign"
 
 
+def drop_comments(lines: DataFrame, prefix: str = "%", value_col: str = "value") -> DataFrame:
+    """Lines whose first character is not ``prefix``; ' %' is not a comment."""
+    return lines.where(~F.col(value_col).startswith(prefix))
+
+
 def _pieces(value: Column) -> Column:
     return split_keep_inner(value, _SEPARATORS)
 
@@ -27,7 +32,7 @@ def _pieces(value: Column) -> Column:
 def _classified(lines: DataFrame, signed: bool, value_col: str) -> DataFrame:
     """Non-comment lines with their pieces and a malformation reason (or null)."""
     value = F.col(value_col)
-    body = with_computed(lines.where(~value.startswith("%")), _p=_pieces(value))
+    body = with_computed(drop_comments(lines, "%", value_col), _p=_pieces(value))
     p1 = F.try_element_at(F.col("_p"), F.lit(1))
     p2 = F.try_element_at(F.col("_p"), F.lit(2))
     reason = F.when(~(is_decimal_long(p1) & is_decimal_long(p2)), F.lit(BAD_ID))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.graph import DEFAULT_SEED, edge_pairs, live_pair, seed_draw
 from lodestar.sources.storage import is_complete, path_exists, write_marker
+from lodestar.sources.tables import spread
 
 # Largest frontier, in rows, shipped whole to every task.  A frontier row is at
 # most three 8-byte values, so the hash table stays at a few tens of megabytes.
@@ -102,7 +103,7 @@ def _pairs_table(spark: SparkSession, edges: DataFrame, work_dir: str) -> DataFr
     path = f"{work_dir.rstrip('/')}/pairs"
     if not is_complete(spark, path):
         edge_pairs(edges).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path))
 
 
 def bounded_reach(
@@ -152,7 +153,11 @@ def cascade_hops(
     drawn only for the out-links of each round's frontier.
     """
     pairs = _pairs_table(spark, edges, work_dir)
-    sources = pairs.select(F.col("src").alias("id")).distinct()
+    # Every source is drawn once per scenario, so the work grows by the number
+    # of scenarios after this point; an explicit partition count keeps adaptive
+    # execution from packing the (small) distinct sources into one task.
+    parallelism = spark.sparkContext.defaultParallelism
+    sources = pairs.select(F.col("src").alias("id")).distinct().repartition(parallelism)
     scenario_rows = F.array(
         *[F.struct(F.lit(int(s)).cast("bigint").alias("run_seed"), F.lit(float(p)).alias("p"))
           for s, p in scenarios]

@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` itself when it already has at least as many partitions as the
+    cluster runs tasks at once, else ``df`` spread round-robin over that many.
+
+    A small table stored as one file (one row group) would otherwise put all
+    of its per-row work into a single task; a large, many-file table is left
+    as it is, without a shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= parallelism else df.repartition(parallelism)
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = True) -> DataFrame:
     """Read table ``name`` from ``tables_dir``.
 
     Column pruning and filters applied later still reach the Parquet scan.
-    A table stored as fewer splits than the cluster runs tasks at once (for
-    example one file with one row group) is spread round-robin over that many
-    partitions, so per-row parsing does not run in a single task; a table with
-    enough splits is read as it is, without a shuffle.
+    Tables with fewer splits than the cluster's task slots are spread (see
+    :func:`spread`).
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    if spread:
-        parallelism = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < parallelism:
-            df = df.repartition(parallelism)
-    return df
+    return spread(df) if spread_out else df

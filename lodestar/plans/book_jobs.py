@@ -24,12 +24,12 @@ def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def _books(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _typed(read_table(spark, tables_dir, "books"), BOOK_SCHEMA)
+def _books(spark: SparkSession, tables_dir: str, spread_out: bool = True) -> DataFrame:
+    return _typed(read_table(spark, tables_dir, "books", spread_out), BOOK_SCHEMA)
 
 
-def _authors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _typed(read_table(spark, tables_dir, "authors"), AUTHOR_SCHEMA)
+def _authors(spark: SparkSession, tables_dir: str, spread_out: bool = True) -> DataFrame:
+    return _typed(read_table(spark, tables_dir, "authors", spread_out), AUTHOR_SCHEMA)
 
 
 def _export(joined: DataFrame, out: str) -> None:
@@ -42,8 +42,10 @@ def _export(joined: DataFrame, out: str) -> None:
 
 def book_author_broadcast_join(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None) -> DataFrame:
-    """Every book paired with its author's name, authors broadcast to every task."""
-    joined = ops.broadcast_join(_books(spark, tables_dir), _authors(spark, tables_dir))
+    """Every book paired with its author's name, authors broadcast to every task.
+    Books are read as stored and never redistributed."""
+    joined = ops.broadcast_join(_books(spark, tables_dir, spread_out=False),
+                                _authors(spark, tables_dir, spread_out=False))
     _export(joined, out_dir or fresh_folder(spark, "broadcast-join"))
     return joined
 

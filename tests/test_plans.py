@@ -51,3 +51,11 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, sf001):
     assert "PushedFilters: [IsNotNull(corpus), EqualTo(corpus,train)]" in plan
     readings = reading_jobs._readings(spark, sf001).select("year", "month")
     assert "ReadSchema: struct<year:int,month:int>" in readings._jdf.queryExecution().executedPlan().toString()
+
+
+def test_broadcast_join_job_moves_no_book_rows(spark, sf001):
+    joined = book_jobs.book_author_broadcast_join(spark, sf001)
+    joined.collect()
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
+    assert "hashpartitioning" not in plan and "RoundRobinPartitioning" not in plan

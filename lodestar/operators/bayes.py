@@ -53,6 +53,15 @@ def train(docs: DataFrame) -> CountModel:
     return CountModel(conditionals, sums)
 
 
+def checkpointed(model: CountModel, group: Sequence[str] = ()) -> CountModel:
+    """The model with its conditionals saved once to the session's reliable
+    checkpoint folder and the label totals derived from that copy, so a
+    scoring plan that reads the model several times trains only once."""
+    conditionals = model.conditionals.checkpoint()
+    sums = conditionals.groupBy(*group, "label").agg(F.sum("n").cast("bigint").alias("total"))
+    return CountModel(conditionals, sums)
+
+
 def model_table(model: CountModel) -> DataFrame:
     """``(label, term, n, total)``: conditionals with their label's total.
     The sums hold one row per label, so the optimizer broadcasts them."""
@@ -290,7 +299,7 @@ def cross_validate(docs: DataFrame, folds: int = 5, alpha: float = 1.0,
                    doc_key: str = "line_no") -> DataFrame:
     """``(fold, correct, total, accuracy_pct)``; fold = doc_key mod folds."""
     d = docs.withColumn("fold", F.pmod(F.col(doc_key), F.lit(folds)).cast("int"))
-    model = fold_models(d, folds)
+    model = checkpointed(fold_models(d, folds), ["fold"])
     preds = classify_batched(d, model, [alpha], doc_key, group=["fold"])
     return evaluate(preds, ["fold"]).select("fold", "correct", "total", "accuracy_pct")
 
@@ -299,5 +308,5 @@ def smoothing_sweep(train_docs: DataFrame, test_docs: DataFrame,
                     alphas: Sequence[float] = (0.01, 0.1, 0.5, 1.0, 2.0, 5.0),
                     doc_key: str = "line_no") -> DataFrame:
     """``(alpha, correct, total, accuracy_pct)`` for one model and many alphas."""
-    preds = classify_batched(test_docs, train(train_docs), alphas, doc_key)
+    preds = classify_batched(test_docs, checkpointed(train(train_docs)), alphas, doc_key)
     return evaluate(preds, ["alpha"]).select("alpha", "correct", "total", "accuracy_pct")

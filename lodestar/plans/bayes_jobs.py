@@ -158,7 +158,7 @@ def naive_bayes_train_classify_evaluate(spark: SparkSession, tables_dir: str,
 
 def label_scores(spark: SparkSession, tables_dir: str, alpha: float = 1.0) -> DataFrame:
     """``(line_no, candidate, score)`` for every test document and model label."""
-    model = bayes.train(_docs(spark, tables_dir, "train"))
+    model = bayes.checkpointed(bayes.train(_docs(spark, tables_dir, "train")))
     return bayes.label_scores(_docs(spark, tables_dir, "test"), model, alpha)
 
 
@@ -168,7 +168,7 @@ def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = bayes.train(_docs(spark, tables_dir, "train"))
+    model = bayes.checkpointed(bayes.train(_docs(spark, tables_dir, "train")))
     return bayes.classify(_docs(spark, tables_dir, "test"), model)
 
 

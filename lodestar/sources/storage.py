@@ -9,6 +9,8 @@ cluster supports (hdfs://, s3a://, file:) works.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,13 +20,17 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Taken from the SparkContext, or from the ``spark.checkpoint.dir`` setting,
-    which is then also installed as the context's checkpoint folder.
+    which is then also installed as the context's checkpoint folder.  Only a
+    session whose tasks all run in this machine's one process may leave it unset:
+    it gets a new temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        configured = tempfile.mkdtemp(prefix="lodestar-")
     if not configured:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

@@ -32,20 +32,19 @@ def pack_by_sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarr
 
     With N(g) open bins of gap g, an item of size s changes the sum of the
     squares of N by 2 (N(g - s) - N(g) + 1) when it moves a bin from gap g to
-    g - s, by 1 - 2 N(s) when it fills one, and by 2 N(capacity - s) + 1 when it
-    opens a new one.  Ties go to the smallest gap, then to the newest bin.
+    g - s, and by 1 - 2 N(s) when it fills one.  A bin is opened only when no open
+    one has room.  Ties go to the smallest gap, then to the newest bin.
     """
     counts = np.zeros(capacity + 1, dtype=np.int64)
     stock: list[list[int]] = [[] for _ in range(capacity + 1)]
     bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-    opened = 0
+    opened, nowhere = 0, np.iinfo(np.int64).max
     for n, size in enumerate(lengths.tolist()):
         change = 2 * (counts[: capacity - size + 1] - counts[size:] + 1)
         change[0] = 1 - 2 * counts[size]
-        change[counts[size:] == 0] = np.iinfo(np.int64).max
+        change[counts[size:] == 0] = nowhere
         best = int(change.argmin())
-        fresh = 2 * int(counts[capacity - size]) + 1 if size < capacity else 0
-        if change[best] <= fresh:
+        if change[best] < nowhere:
             gap = best + size
             bins[n] = stock[gap].pop()
             counts[gap] -= 1
@@ -99,7 +98,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
 
     def pack(rows: pa.Table) -> pa.Table:
         length, order = rows["length"].to_numpy(), rows["_order"].to_numpy()
-        rows = rows.take(np.lexsort((order, length < capacity // 8)))  # small pieces fill the gaps that the others leave
+        rows = rows.take(np.lexsort((order, -length)))
         bins, offsets = pack_by_sum_of_squares(rows["length"].to_numpy(), capacity)
         sequences = 2 * ((rows["_group"].to_numpy() << 32) + bins)
         return rows.append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets)).select(names)

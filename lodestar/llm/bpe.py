@@ -221,18 +221,23 @@ class Rendered(dict):
     """Units of a tokenizer with what ``render`` makes of their ids.
 
     At most ``2 * KEPT_UNITS`` stay: when the newer half is full, it replaces the
-    older one, from which units in use come back.
+    older one, from which units in use come back.  ``join`` puts together what
+    was made of neighbouring ids, so that a word is encoded once whatever
+    punctuation it stands next to.
     """
 
-    def __init__(self, tokenizer: Tokenizer, render: Callable[[list[int]], object]):
+    def __init__(self, tokenizer: Tokenizer, render: Callable[[list[int]], object], join: Callable[[list], object]):
         super().__init__()
-        self.tokenizer, self.render = tokenizer, render
+        self.tokenizer, self.render, self.join = tokenizer, render, join
         self.older: dict[str, object] = {}
 
     def __missing__(self, unit: str):
         value = self.older.pop(unit, None)
         if value is None:
-            value = self.render(self.tokenizer.unit_ids(unit))
+            own = self.tokenizer
+            plain = not own.drops_space or unit.isalpha() or unit in own.special or len(unit) > KEPT_LENGTH
+            pieces = [unit] if plain else own.pattern.findall(unit)
+            value = self.join([self[p] for p in pieces]) if len(pieces) > 1 else self.render(own.unit_ids(unit))
         if len(unit) <= KEPT_LENGTH:
             if len(self) >= KEPT_UNITS:
                 self.older = dict(self)
@@ -268,7 +273,7 @@ def encode_documents(docs: DataFrame, definition: str, key: str = "doc_id", text
     cache: list[Rendered] = []
 
     def process(columns):
-        units = cache[0] if cache else cache.append(Rendered(loaded(shared.value), tuple)) or cache[0]
+        units = cache[0] if cache else cache.append(Rendered(loaded(shared.value), tuple, lambda parts: sum(parts, ()))) or cache[0]
         for k, value in zip(*columns, strict=True):
             yield k, [i for ids in units.of(value) for i in ids]
 
@@ -302,7 +307,9 @@ def document_round_trips(spark: SparkSession, tables_dir: str, tokenizer: str |
             own = loaded(shared.value)
             if own.byte_decoder:
                 raise ValueError("characters can span units with a byte-level decoder: use decode_documents")
-            cache.append(Rendered(own, lambda ids: (" ".join(map(str, ids)), "".join(own.decode(ids)))))
+            cache.append(
+                Rendered(own, lambda ids: (" ".join(map(str, ids)), "".join(own.decode(ids))), lambda p: tuple(map(" ".join, zip(*p, strict=True))))
+            )
         for k, value in zip(*columns, strict=True):
             shown = [u for u in cache[0].of(value) if u[0]]
             ids = " ".join([u[0] for u in shown])

@@ -72,7 +72,7 @@ def cut_documents(
 
     def process(columns):
         if not cache:
-            cache.append(Rendered(loaded(shared.value), lambda ids: np.array(ids, "<u4").tobytes()))
+            cache.append(Rendered(loaded(shared.value), lambda ids: np.array(ids, "<u4").tobytes(), b"".join))
         for k, value in zip(*columns, strict=True):
             ids = b"".join(cache[0].of(value)) + end
             for piece, start in enumerate(range(0, len(ids), 4 * capacity)):

@@ -128,7 +128,7 @@ def nearest_neighbours(
     rows, longest = index.agg(F.count("*"), F.max(length)).first()
     sample = [r.v for r in index.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("v").collect()]
     directions = max(0, round(math.log(max(rows, 1) / BUCKET_ROWS, 3)))
-    hashes = fit_hashes(np.array(sample).reshape(len(sample), -1), longest or 1.0, directions, neighbours)
+    hashes = fit_hashes(np.array(sample).reshape(len(sample), len(sample[0]) if sample else 0), longest or 1.0, directions, neighbours)
 
     def place(columns):
         ids, values = columns

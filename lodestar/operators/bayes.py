@@ -32,9 +32,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Per-group label tables are shipped whole to every task below this many rows.
-LABEL_BROADCAST_ROWS = 1_000_000
-
 
 class CountModel(NamedTuple):
     conditionals: DataFrame  # label, term, n
@@ -46,11 +43,15 @@ def term_occurrences(docs: DataFrame, keep: Sequence[str] = ("label",)) -> DataF
     return docs.select(*keep, F.explode("terms").alias("term"))
 
 
+def label_totals(conditionals: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """``(*group, label, total)``: term occurrences per label."""
+    return conditionals.groupBy(*group, "label").agg(F.sum("n").cast("bigint").alias("total"))
+
+
 def train(docs: DataFrame) -> CountModel:
     """Count model of the documents: every occurrence counts, repeats included."""
     conditionals = term_occurrences(docs).groupBy("label", "term").agg(F.count("*").alias("n"))
-    sums = conditionals.groupBy("label").agg(F.sum("n").cast("bigint").alias("total"))
-    return CountModel(conditionals, sums)
+    return CountModel(conditionals, label_totals(conditionals))
 
 
 def checkpointed(model: CountModel, group: Sequence[str] = ()) -> CountModel:
@@ -58,8 +59,7 @@ def checkpointed(model: CountModel, group: Sequence[str] = ()) -> CountModel:
     checkpoint folder and the label totals derived from that copy, so a
     scoring plan that reads the model several times trains only once."""
     conditionals = model.conditionals.checkpoint()
-    sums = conditionals.groupBy(*group, "label").agg(F.sum("n").cast("bigint").alias("total"))
-    return CountModel(conditionals, sums)
+    return CountModel(conditionals, label_totals(conditionals, group))
 
 
 def model_table(model: CountModel) -> DataFrame:
@@ -80,7 +80,7 @@ def min_document_frequency_model(docs: DataFrame, min_df: int = 2) -> CountModel
         term_occurrences(docs).groupBy("label", "term").agg(F.count("*").alias("n"))
         .join(df, "term", "left_semi")
     )
-    sums = conditionals.groupBy("label").agg(F.sum("n").cast("bigint").alias("total"))
+    sums = label_totals(conditionals)
     return CountModel(conditionals.select("label", "term", "n"), sums)
 
 
@@ -108,10 +108,7 @@ def _attach_labels(docs: DataFrame, sums: DataFrame, vocab: DataFrame, group: Se
         labels = sums.select(F.collect_list(F.struct("label", "total"))).scalar()
         v = vocab.select(F.first("_V")).scalar()
         return docs.withColumn("_labels", labels).withColumn("_V", v)
-    table = _label_arrays(sums, vocab, group)
-    rows = table.limit(LABEL_BROADCAST_ROWS + 1).count()
-    table = F.broadcast(table) if rows <= LABEL_BROADCAST_ROWS else table
-    return docs.join(table, group, "left")
+    return docs.join(_label_arrays(sums, vocab, group), group, "left")
 
 
 def _vocab(conditionals: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -127,7 +124,7 @@ def score_table(
     doc_key: str = "line_no",
     group: Sequence[str] = (),
 ) -> DataFrame:
-    """``(*group, alpha, doc_key, candidate, score)`` for every document and
+    """``(*group, alpha, doc_key, label, candidate, score)`` for every document and
     every label of its group's model; ``candidate`` is null (score
     -Infinity) when the model has no label.
 
@@ -139,13 +136,14 @@ def score_table(
     parts = [f"_p{i}" for i in range(len(alphas))]
     vocab = _vocab(model.conditionals, group)
 
+    kept = [*group, doc_key, "label"]
     base_docs = _attach_labels(
-        docs.select(*group, doc_key, F.size("terms").alias("_len")), model.sums, vocab, group
+        docs.select(*kept, F.size("terms").alias("_len")), model.sums, vocab, group
     )
-    per_label = base_docs.select(*group, doc_key, "_len", "_V", F.explode_outer("_labels").alias("_c"))
+    per_label = base_docs.select(*kept, "_len", "_V", F.explode_outer("_labels").alias("_c"))
     no_label = F.col("_c.label").isNull()
     base = per_label.select(
-        *group, doc_key, F.col("_c.label").alias("candidate"),
+        *kept, F.col("_c.label").alias("candidate"),
         *[
             F.when(no_label, F.lit(float("-inf"))).otherwise(
                 F.col("_len") * F.log(F.lit(a) / (F.col("_c.total") + F.lit(a) * F.col("_V")))
@@ -154,23 +152,18 @@ def score_table(
         ],
     )
 
-    tf = (
-        docs.select(*group, doc_key, F.explode("terms").alias("term"))
-        .groupBy(*group, doc_key, "term").agg(F.count("*").alias("_tf"))
-    )
-    matched = tf.join(model.conditionals, [*group, "term"], "inner")
+    matched = docs.select(*kept, F.explode("terms").alias("term")).join(model.conditionals.withColumnRenamed("label", "candidate"), [*group, "term"])
     bonus = matched.select(
-        *group, doc_key, F.col("label").alias("candidate"),
-        *[(F.col("_tf") * F.log((F.col("n") + F.lit(a)) / F.lit(a))).alias(name)
-          for a, name in zip(alphas, parts)],
+        *kept, "candidate",
+        *[F.log((F.col("n") + F.lit(a)) / F.lit(a)).alias(name) for a, name in zip(alphas, parts)],
     )
-    summed = base.unionByName(bonus).groupBy(*group, doc_key, "candidate").agg(
+    summed = base.unionByName(bonus).groupBy(*kept, "candidate").agg(
         *[F.sum(name).alias(name) for name in parts]
     )
     per_alpha = F.array(*[F.struct(F.lit(a).alias("alpha"), F.col(name).alias("score"))
                           for a, name in zip(alphas, parts)])
-    return summed.select(*group, doc_key, "candidate", F.inline(per_alpha)).select(
-        *group, "alpha", doc_key, "candidate", "score"
+    return summed.select(*kept, "candidate", F.inline(per_alpha)).select(
+        *group, "alpha", doc_key, "label", "candidate", "score"
     )
 
 
@@ -183,11 +176,11 @@ def label_scores(docs: DataFrame, model: CountModel, alpha: float = 1.0,
 
 def _best(scores: DataFrame, doc_key: str, group: Sequence[str]) -> DataFrame:
     order = F.struct(-F.round(F.col("score"), 6), F.col("candidate"))
-    best = scores.groupBy(*group, "alpha", doc_key).agg(
+    best = scores.groupBy(*group, "alpha", doc_key, "label").agg(
         F.min_by(F.struct("candidate", "score"), order).alias("_b"),
     )
     return best.select(
-        *group, "alpha", doc_key,
+        *group, "alpha", doc_key, "label",
         F.coalesce(F.col("_b.candidate"), F.lit("")).alias("predicted"),
         F.coalesce(F.col("_b.score"), F.lit(float("-inf"))).alias("score"),
     )
@@ -195,13 +188,8 @@ def _best(scores: DataFrame, doc_key: str, group: Sequence[str]) -> DataFrame:
 
 def classify_batched(docs: DataFrame, model: CountModel, alphas: Sequence[float] = (1.0,),
                      doc_key: str = "line_no", group: Sequence[str] = ()) -> DataFrame:
-    """``(*group, alpha, doc_key, label, predicted, score)``.  The true label
-    is joined back per document after the arg-max."""
-    best = _best(score_table(docs, model, alphas, doc_key, group), doc_key, group)
-    truth = docs.select(*group, doc_key, "label")
-    return best.join(truth, [*group, doc_key], "inner").select(
-        *group, "alpha", doc_key, "label", "predicted", "score"
-    )
+    """``(*group, alpha, doc_key, label, predicted, score)``; ``label`` is the true one."""
+    return _best(score_table(docs, model, alphas, doc_key, group), doc_key, group)
 
 
 def classify(docs: DataFrame, model: CountModel, alpha: float = 1.0,
@@ -226,6 +214,13 @@ def evaluate(predictions: DataFrame, group: Sequence[str] = ()) -> DataFrame:
                       _accuracy(F.col("correct"), F.col("total")).alias("accuracy_pct"))
 
 
+def _with_all(evaluation: DataFrame, name: str, values: list) -> DataFrame:
+    """One row for each of ``values``; those without documents get zeros."""
+    listed = evaluation.sparkSession.range(1).select(F.explode(F.lit(values)).alias(name))
+    filled = [F.coalesce(c, F.lit(0)).alias(c) for c in ("correct", "total", "accuracy_pct")]
+    return listed.join(evaluation, name, "left").select(name, *filled)
+
+
 def report_line(evaluation: DataFrame) -> Column:
     """The line 'Classifier achieved: X % accuracy'."""
     return F.concat(F.lit("Classifier achieved: "), F.col("accuracy_pct").cast("string"),
@@ -291,8 +286,7 @@ def fold_models(docs: DataFrame, folds: int = 5, fold_col: str = "fold") -> Coun
         .groupBy(F.col("_f").alias(fold_col), "label", "term")
         .agg(F.sum("_k").cast("bigint").alias("n"))
     )
-    sums = conditionals.groupBy(fold_col, "label").agg(F.sum("n").cast("bigint").alias("total"))
-    return CountModel(conditionals, sums)
+    return CountModel(conditionals, label_totals(conditionals, [fold_col]))
 
 
 def cross_validate(docs: DataFrame, folds: int = 5, alpha: float = 1.0,
@@ -301,7 +295,7 @@ def cross_validate(docs: DataFrame, folds: int = 5, alpha: float = 1.0,
     d = docs.withColumn("fold", F.pmod(F.col(doc_key), F.lit(folds)).cast("int"))
     model = checkpointed(fold_models(d, folds), ["fold"])
     preds = classify_batched(d, model, [alpha], doc_key, group=["fold"])
-    return evaluate(preds, ["fold"]).select("fold", "correct", "total", "accuracy_pct")
+    return _with_all(evaluate(preds, ["fold"]), "fold", list(range(folds)))
 
 
 def smoothing_sweep(train_docs: DataFrame, test_docs: DataFrame,
@@ -309,4 +303,4 @@ def smoothing_sweep(train_docs: DataFrame, test_docs: DataFrame,
                     doc_key: str = "line_no") -> DataFrame:
     """``(alpha, correct, total, accuracy_pct)`` for one model and many alphas."""
     preds = classify_batched(test_docs, checkpointed(train(train_docs)), alphas, doc_key)
-    return evaluate(preds, ["alpha"]).select("alpha", "correct", "total", "accuracy_pct")
+    return _with_all(evaluate(preds, ["alpha"]), "alpha", [float(a) for a in alphas])

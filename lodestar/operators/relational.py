@@ -17,8 +17,8 @@ SENSOR_FAILURE = -9999.0
 
 READING_COLUMNS = ("reading_id", "station_id", "year", "month", "temperature", "quality", "loaded_at")
 
-# Authors are shipped whole to every task only below this many rows.
-DEFAULT_BROADCAST_ROWS = 5_000_000
+# Authors are shipped whole to every task only up to this many bytes of ids and names.
+DEFAULT_BROADCAST_BYTES = 512 * 1024**2
 
 
 # --- temperature readings -------------------------------------------------------------------
@@ -73,11 +73,11 @@ def usable_readings(readings: DataFrame) -> DataFrame:
 
 def latest_by_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value, all
-    columns as stored.  Rows that tie on (key, order) must be identical, as
-    exact re-deliveries are."""
+    columns as stored.  Rows that tie on (key, order) are usually identical, as
+    exact re-deliveries are; else the greatest by its columns stays."""
     others = [c for c in rows.columns if c != key]
     picked = rows.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_r")
+        F.max(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in others])).alias("_r")
     )
     return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in others]).select(*rows.columns)
 
@@ -95,23 +95,60 @@ def current_monthly_average(readings: DataFrame, min_quality: float = 0.25,
     return monthly_average(current, min_quality, keys, with_count=True)
 
 
+def correction_impact(readings: DataFrame, min_quality: float = 0.25) -> DataFrame:
+    """Per (year, month): means over first deliveries and over current readings.
+
+    Columns: year, month, first_avg, first_readings, current_avg,
+    current_readings and shift (current_avg - first_avg).  First and current rows
+    of every reading come from one aggregation; each is then filtered by itself.
+    """
+    fields = F.struct("loaded_at", "year", "month", "temperature", "quality")
+    ends = readings.groupBy("reading_id").agg(F.min(fields).alias("first"), F.max(fields).alias("last"))
+    sides = ends.select(
+        F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("first").alias("r")), F.struct(F.lit(1).alias("side"), F.col("last").alias("r")))).alias("x")
+    ).select("x.side", "x.r.*")
+    kept = quality_filter(usable_readings(sides), min_quality)
+    value = lambda side: F.when(F.col("side") == side, F.col("temperature"))
+    means = kept.groupBy("year", "month").agg(
+        F.avg(value(0)).alias("first_avg"), F.count(value(0)).alias("first_readings"),
+        F.avg(value(1)).alias("current_avg"), F.count(value(1)).alias("current_readings"),
+    )
+    return means.withColumn("shift", F.col("current_avg") - F.col("first_avg"))
+
+
+def temperature_anomalies(station_months: DataFrame) -> DataFrame:
+    """Monthly means against the station's normal for that calendar month.
+
+    ``station_months`` has one row per (station_id, year, month) with avg_value;
+    the normal is their plain mean over the years.  Adds normal_value, years and anomaly.
+    """
+    normal = station_months.groupBy("station_id", "month").agg(
+        F.avg("avg_value").alias("normal_value"), F.count("*").alias("years")
+    )
+    return station_months.join(normal, ["station_id", "month"]).select(
+        "station_id", "year", "month", "avg_value", "normal_value", "years",
+        (F.col("avg_value") - F.col("normal_value")).alias("anomaly"),
+    )
+
+
 # --- books and authors ----------------------------------------------------------------------
 
-def _check_small(df: DataFrame, max_rows: int, what: str) -> None:
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; use the shuffle join instead")
+def _check_small(df: DataFrame, max_bytes: int, what: str) -> None:
+    sizes = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 8 for c in df.columns]
+    size = df.agg(F.sum(sum(sizes, F.lit(0)))).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"{what} has {size} bytes, more than {max_bytes}; use the shuffle join instead")
 
 
 def broadcast_join(books: DataFrame, authors: DataFrame, on: str = "author_id",
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``(name, title, year)`` for every pair of a book and its author.
 
     The author table is checked to be small, then shipped whole to every task
     (broadcast hash join), so book rows are never redistributed.  Bag
     semantics; null keys never match.
     """
-    _check_small(authors, max_broadcast_rows, "the author table")
+    _check_small(authors.select(on, "name"), max_broadcast_bytes, "the author table")
     joined = books.join(F.broadcast(authors.select(on, "name")), on, "inner")
     return joined.select("name", "title", "year")
 

@@ -132,3 +132,17 @@ def approximate_top_words(lines: DataFrame, share: float = 0.001, error: float =
     return merged.where(estimate >= F.lit(share - error) * total).select(
         "word", estimate.alias("n_estimate")
     )
+
+
+def distinctive_words(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best words of each file by count times ln(files / files with the word).
+
+    ``counts`` has one row per (file_name, word) with n.  Ties on the score
+    rounded to 6 decimals go to the first word in code-point order.
+    """
+    files = counts.select(F.count_distinct("file_name").alias("files"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("holding"))
+    score = F.col("n") * F.log(files.scalar() / F.col("holding"))
+    order = Window.partitionBy("file_name").orderBy(F.round("score", 6).desc(), "word")
+    ranked = counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("file_name", "rank", "word", "n", "score")

@@ -17,12 +17,14 @@ from typing import Any
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lodestar.runtime import ship_to_executors
 
-# Side tables larger than this are refused: they would not fit on every task.
-SIDE_TABLE_MAX_ROWS = 100_000
+# Side tables of more bytes are refused: every task holds a copy.
+SIDE_TABLE_MAX_BYTES = 64 * 1024**2
 
 
 def _schema(schema: T.StructType | str, df: DataFrame) -> T.StructType:
@@ -35,21 +37,21 @@ def flat_map(df: DataFrame, fn: Callable[[dict[str, Any]], Iterable[Sequence[Any
              schema: T.StructType | str) -> DataFrame:
     """Apply ``fn`` to every row (as a dict) and keep all rows it returns.
 
+    Values arrive as plain Python objects: integers stay exact and a null is None.
     ``fn`` returns an iterable of tuples in the order of ``schema``; returning
     nothing leaves no trace of the input row.
     """
     ship_to_executors(df.sparkSession)
     struct = _schema(schema, df)
-    names = [f.name for f in struct.fields]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow = to_arrow_schema(struct)
         for batch in batches:
-            out: list[Sequence[Any]] = []
-            for row in batch.to_dict("records"):
-                out.extend(fn(row))
-            yield pd.DataFrame.from_records(out, columns=names)
+            out = [row for given in batch.to_pylist() for row in fn(given)]
+            columns = zip(*out, strict=True) if out else [()] * len(arrow)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
-    return df.mapInPandas(run, struct)
+    return df.mapInArrow(run, struct)
 
 
 def group_reduce(df: DataFrame, keys: Sequence[str],
@@ -70,17 +72,18 @@ def group_reduce(df: DataFrame, keys: Sequence[str],
 def map_with_side_input(df: DataFrame, side: DataFrame,
                         fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
                         schema: T.StructType | str,
-                        max_side_rows: int = SIDE_TABLE_MAX_ROWS) -> DataFrame:
+                        max_side_bytes: int = SIDE_TABLE_MAX_BYTES) -> DataFrame:
     """Apply ``fn(batch, side_table)`` to every batch of rows of ``df``.
 
-    ``side`` is checked to hold at most ``max_side_rows`` rows, fetched once
-    and shipped to every task as a broadcast variable.
+    ``side`` is computed once and saved, its size is checked against
+    ``max_side_bytes``, and it is shipped to every task as a broadcast variable.
     """
-    n = side.limit(max_side_rows + 1).count()
-    if n > max_side_rows:
-        raise ValueError(f"side table has more than {max_side_rows} rows")
     spark = df.sparkSession
     ship_to_executors(spark)
+    side = side.checkpoint()
+    size = side.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size > max_side_bytes:
+        raise ValueError(f"the side table has {size} bytes, more than {max_side_bytes}")
     side_pdf = side.toPandas()
     shipped = spark.sparkContext.broadcast(side_pdf)
 

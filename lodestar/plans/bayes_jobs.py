@@ -47,9 +47,13 @@ def _docs(spark: SparkSession, tables_dir: str, corpus: str | None) -> DataFrame
 
 def save_model(model: bayes.CountModel, model_dir: str) -> None:
     """Write conditionals (label<TAB>term<TAB>n) and sums (label<TAB>total),
-    replacing both folders."""
-    write_tsv(model.conditionals.select("label", "term", "n"), f"{model_dir}/conditionals")
-    write_tsv(model.sums.select("label", "total"), f"{model_dir}/sums")
+    replacing both folders.  The sums are taken from the written conditionals, so
+    the training text is counted once."""
+    path = f"{model_dir}/conditionals"
+    write_tsv(model.conditionals.select("label", "term", "n"), path, keep_returns=True)
+    spark = model.conditionals.sparkSession
+    stored = read_tsv(spark, path, CONDITIONALS_SCHEMA, empty_strings=["label", "term"])
+    write_tsv(bayes.label_totals(stored), f"{model_dir}/sums", keep_returns=True)
 
 
 def load_model(spark: SparkSession, model_dir: str) -> bayes.CountModel:
@@ -62,7 +66,7 @@ def load_model(spark: SparkSession, model_dir: str) -> bayes.CountModel:
 
 def save_predictions(predictions: DataFrame, path: str) -> None:
     """Write label<TAB>predicted<TAB>score lines, replacing the folder."""
-    write_tsv(predictions.select("label", "predicted", "score"), path)
+    write_tsv(predictions.select("label", "predicted", "score"), path, keep_returns=True)
 
 
 def load_predictions(spark: SparkSession, path: str) -> DataFrame:

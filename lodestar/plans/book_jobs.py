@@ -24,38 +24,42 @@ def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def _books(spark: SparkSession, tables_dir: str, spread_out: bool = True) -> DataFrame:
-    return _typed(read_table(spark, tables_dir, "books", spread_out), BOOK_SCHEMA)
+def _books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _typed(read_table(spark, tables_dir, "books"), BOOK_SCHEMA)
 
 
-def _authors(spark: SparkSession, tables_dir: str, spread_out: bool = True) -> DataFrame:
-    return _typed(read_table(spark, tables_dir, "authors", spread_out), AUTHOR_SCHEMA)
+def _authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _typed(read_table(spark, tables_dir, "authors"), AUTHOR_SCHEMA)
 
 
-def _export(joined: DataFrame, out: str) -> None:
-    """Write the joined rows as ``name<TAB>title<TAB>year`` lines; rows whose
-    text holds a tab or line break go to ``<out>/unwritable`` instead."""
-    ok = tsv_writable(joined)
-    write_tsv(joined.where(ok), f"{out}/lines")
-    joined.where(~ok).write.mode("overwrite").parquet(f"{out}/unwritable")
+def _export(joined: DataFrame, out: str) -> DataFrame:
+    """Write the joined rows once, as the table ``<out>/joined``, and return it.
+
+    From that table come the ``name<TAB>title<TAB>year`` lines in ``<out>/lines``;
+    rows whose text holds a tab or line break go to ``<out>/unwritable`` instead.
+    """
+    joined.write.mode("overwrite").parquet(f"{out}/joined")
+    stored = joined.sparkSession.read.parquet(f"{out}/joined")
+    ok = tsv_writable(stored)
+    write_tsv(stored.where(ok), f"{out}/lines")
+    stored.where(~ok).write.mode("overwrite").parquet(f"{out}/unwritable")
+    return stored
 
 
-def book_author_broadcast_join(spark: SparkSession, tables_dir: str,
-                               out_dir: str | None = None) -> DataFrame:
+def book_author_broadcast_join(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                               max_broadcast_bytes: int = ops.DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Every book paired with its author's name, authors broadcast to every task.
     Books are read as stored and never redistributed."""
-    joined = ops.broadcast_join(_books(spark, tables_dir, spread_out=False),
-                                _authors(spark, tables_dir, spread_out=False))
-    _export(joined, out_dir or fresh_folder(spark, "broadcast-join"))
-    return joined
+    joined = ops.broadcast_join(_books(spark, tables_dir), _authors(spark, tables_dir),
+                                max_broadcast_bytes=max_broadcast_bytes)
+    return _export(joined, out_dir or fresh_folder(spark, "broadcast-join"))
 
 
 def book_author_shuffle_join(spark: SparkSession, tables_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """The same pairs as a reduce-side join, both tables partitioned on author id."""
     joined = ops.shuffle_join(_books(spark, tables_dir), _authors(spark, tables_dir))
-    _export(joined, out_dir or fresh_folder(spark, "shuffle-join"))
-    return joined
+    return _export(joined, out_dir or fresh_folder(spark, "shuffle-join"))
 
 
 def books_per_author(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -234,6 +234,17 @@ def cascade_parameter_sweep(spark: SparkSession, tables_dir: str,
     )
 
 
+def cascade_reach_per_seed(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED,
+                           ratio: float = 0.00125, p: float = 0.5, rounds: int = 3,
+                           work_dir: str | None = None) -> DataFrame:
+    """``(seed, vertices)``: how many vertices each seed of the chain letter reaches
+    first, itself included.  A vertex that several seeds reach in the same round
+    belongs to the one with the smallest id."""
+    work = work_dir or fresh_folder(spark, "cascade-owners")
+    owners = reach.cascade_owners(spark, _edges(spark, tables_dir), work, seed, ratio, p, rounds)
+    return owners.groupBy(F.col("owner").alias("seed")).agg(F.count("*").alias("vertices"))
+
+
 def count_group_rows(key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Example group function: the key and its number of rows, folded one
     batch at a time."""
@@ -244,9 +255,9 @@ def count_group_rows(key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatc
 
 
 def group_reduce_user_function(spark: SparkSession, tables_dir: str, fn=count_group_rows) -> DataFrame:
-    """``(id, degree)`` from a user function over the edges grouped by source."""
-    edges = _signed(spark, tables_dir).select("src")
-    return udf.group_reduce(edges, ["src"], fn, "id bigint, degree bigint")
+    """``(id, degree)`` from a user function over the edges grouped by source.
+    The function receives all columns of the parsed edges."""
+    return udf.group_reduce(_signed(spark, tables_dir), ["src"], fn, "id bigint, degree bigint")
 
 
 def append_side_total(batch: pd.DataFrame, side: pd.DataFrame) -> pd.DataFrame:

@@ -58,7 +58,7 @@ def current_readings(spark: SparkSession, tables_dir: str, table_dir: str | None
 
     table = LatestTable(spark, table_dir or fresh_folder(spark, "current-readings"),
                         key="reading_id", order="loaded_at")
-    table.merge(_readings(spark, tables_dir).select(*ops.READING_COLUMNS), batch_id=0)
+    table.merge(_readings(spark, tables_dir).select(*ops.READING_COLUMNS))
     return table.current()
 
 
@@ -82,6 +82,17 @@ def station_delivery_profile(spark: SparkSession, tables_dir: str, grace_days: i
     return ops.delivery_profile(_readings(spark, tables_dir), grace_days)
 
 
+def correction_impact(spark: SparkSession, tables_dir: str, min_quality: float = 0.25) -> DataFrame:
+    """How far corrections move the monthly means: first deliveries against current readings."""
+    return ops.correction_impact(_readings(spark, tables_dir), min_quality)
+
+
+def station_temperature_anomalies(spark: SparkSession, tables_dir: str, min_quality: float = 0.25) -> DataFrame:
+    """Every station's monthly mean against its normal for that calendar month."""
+    months = monthly_average_per_station(spark, tables_dir, min_quality)
+    return ops.temperature_anomalies(months)
+
+
 # --- reference SQL (DuckDB dialect, over a view ``readings``) -------------------------------
 
 MONTHLY_AVERAGE_SQL = """

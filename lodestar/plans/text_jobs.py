@@ -76,22 +76,21 @@ _WORD = regex.compile(r"[\p{L}\p{N}]+")
 
 def words_with_positions(row: dict) -> list[tuple[int, int, str]]:
     """Hand-written tokenizer for :func:`flat_map`: ``(line_id, position, word)``
-    per word of ``row['value']``, the same words as the built-in tokenizer.
-
-    Characters are lower-cased one at a time, as the JVM does, so no
-    context-dependent rule (such as a word-final sigma) applies.
-    """
+    per word of ``row['value']``, the same words as the built-in tokenizer."""
     value = row["value"]
     if value is None:
         return []
-    lowered = "".join(ch.lower() for ch in value)
-    return [(row["line_id"], i + 1, w) for i, w in enumerate(_WORD.findall(lowered))]
+    return [(row["line_id"], i + 1, w) for i, w in enumerate(_WORD.findall(value.lower()))]
 
 
 def flat_map_user_function(spark: SparkSession, tables_dir: str, fn=words_with_positions) -> DataFrame:
     """``(line_id, position, word)`` from a user row function on every line."""
-    lines = _lines(spark, tables_dir).select("line_id", "value")
-    return flat_map(lines, fn, "line_id bigint, position int, word string")
+    return flat_map(_lines(spark, tables_dir), fn, "line_id bigint, position int, word string")
+
+
+def story_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """``(file_name, rank, word, n, score)``: the words that most set each file apart."""
+    return ops.distinctive_words(word_count_per_file(spark, tables_dir), k)
 
 
 # --- reference SQL (DuckDB dialect, over a view ``prose_lines``) ---------------------------

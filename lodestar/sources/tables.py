@@ -5,24 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` itself when it already has at least as many partitions as the
-    cluster runs tasks at once, else ``df`` spread round-robin over that many.
-
-    A small table stored as one file (one row group) would otherwise put all
-    of its per-row work into a single task; a large, many-file table is left
-    as it is, without a shuffle.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= parallelism else df.repartition(parallelism)
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = True) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``.
+def read_table(spark: SparkSession, tables_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read table ``name`` from ``tables_dir`` as stored.
 
     Column pruning and filters applied later still reach the Parquet scan.
-    Tables with fewer splits than the cluster's task slots are spread (see
-    :func:`spread`).
+    ``partitions`` deals the rows out over that many tasks first, which pays
+    off only for a small table in a single file with heavy work on each row.
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if spread_out else df
+    return df.repartition(partitions) if partitions else df

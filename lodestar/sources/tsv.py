@@ -20,16 +20,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _BREAKS = "[\t\n\r]"
+# Lines end at \n alone when read back, so machine-read files may hold a \r.
+_SEPARATORS = "[\t\n]"
 
 
 def _as_text(col: Column, dtype: T.DataType) -> Column:
     return F.coalesce(col.cast("string"), F.lit(""))
 
 
-def tsv_writable(df: DataFrame) -> Column:
-    """True for rows none of whose string fields holds a tab or line break."""
+def tsv_writable(df: DataFrame, keep_returns: bool = False) -> Column:
+    """True for rows none of whose string fields holds a tab or line break.
+    ``keep_returns`` lets a carriage return pass."""
     checks = [
-        ~F.coalesce(F.col(f.name).rlike(_BREAKS), F.lit(False))
+        ~F.coalesce(F.col(f.name).rlike(_SEPARATORS if keep_returns else _BREAKS), F.lit(False))
         for f in df.schema.fields
         if isinstance(f.dataType, T.StringType)
     ]
@@ -39,7 +42,7 @@ def tsv_writable(df: DataFrame) -> Column:
     return cond
 
 
-def to_tsv_lines(df: DataFrame) -> DataFrame:
+def to_tsv_lines(df: DataFrame, keep_returns: bool = False) -> DataFrame:
     """The rows of ``df`` rendered as TSV lines in column ``value``.
 
     Fails the job on a value holding a tab or line break.
@@ -47,19 +50,19 @@ def to_tsv_lines(df: DataFrame) -> DataFrame:
     fields = [_as_text(F.col(f.name), f.dataType) for f in df.schema.fields]
     line = F.concat_ws("\t", *fields)
     guarded = F.when(
-        ~tsv_writable(df),
+        ~tsv_writable(df, keep_returns),
         F.raise_error(F.lit("value holds a tab or line break and cannot be written as TSV")),
     ).otherwise(line)
     return df.select(guarded.alias("value"))
 
 
-def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_tsv(df: DataFrame, path: str, mode: str = "overwrite", keep_returns: bool = False) -> None:
     """Write ``df`` as TSV part files under ``path``.
 
     ``mode`` is a Spark save mode: 'overwrite' replaces the folder and
     'errorifexists' refuses to write into an existing one.
     """
-    to_tsv_lines(df).write.mode(mode).option("lineSep", "\n").text(path)
+    to_tsv_lines(df, keep_returns).write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def write_tuples(df: DataFrame, path: str, mode: str = "overwrite") -> None:

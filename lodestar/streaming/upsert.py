@@ -57,9 +57,14 @@ class LatestTable:
         self.key, self.order = key, order
         self.snapshots = Snapshots(spark, path)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Merge ``batch`` as batch number ``batch_id`` (idempotent) and return
-        the new snapshot as read back from storage."""
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Merge ``batch`` and return the new snapshot as read back from storage.
+
+        A stream passes its ``batch_id``, so that a repeated batch replaces
+        itself; without one the batch follows the last committed one.
+        """
+        if batch_id is None:
+            batch_id = max(self.snapshots.committed(), default=-1) + 1
         previous = self.snapshots.latest(before=batch_id)
         rows = batch if previous is None else previous.unionByName(batch.select(*previous.columns))
         self.snapshots.write(latest_by_key(rows, self.key, self.order), batch_id)

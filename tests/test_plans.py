@@ -53,9 +53,14 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, sf001):
     assert "ReadSchema: struct<year:int,month:int>" in readings._jdf.queryExecution().executedPlan().toString()
 
 
-def test_broadcast_join_job_moves_no_book_rows(spark, sf001):
-    joined = book_jobs.book_author_broadcast_join(spark, sf001)
+def test_broadcast_join_moves_no_book_rows(spark, sf001):
+    joined = relational.broadcast_join(book_jobs._books(spark, sf001), book_jobs._authors(spark, sf001))
     joined.collect()
-    plan = joined._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(joined)
     assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
     assert "hashpartitioning" not in plan and "RoundRobinPartitioning" not in plan
+
+
+def test_tables_are_read_as_stored(spark, sf001):
+    for df in (graph_jobs._signed(spark, sf001), bayes_jobs._docs(spark, sf001, None), reading_jobs._readings(spark, sf001)):
+        assert "Exchange" not in plan_of(df)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 
 import pandas as pd
 from hypothesis import HealthCheck, given, settings
@@ -69,8 +68,6 @@ def test_reach_resumes_from_finished_rounds(spark, sf001, tmp_path):
     full = rows_of(reach.bounded_reach(spark, edges, seeds, str(tmp_path / "full"), None))
     partial_dir = str(tmp_path / "partial")
     reach.bounded_reach(spark, edges, seeds, partial_dir, 1)
-    # A run stopped after round 1: drop the finished marker and go on unbounded.
-    os.remove(os.path.join(partial_dir, "reach", "_EXPANDED"))
     resumed = rows_of(reach.bounded_reach(spark, edges, seeds, partial_dir, None))
     assert resumed == full
     # Law: for every edge (a, b) with a reached, b is reached within one more hop.

@@ -6,7 +6,8 @@ Gaussian directions and cuts every projection into three cells; the cells of
 all directions make a bucket.  A query visits buckets in the order of the
 estimated chance that a neighbour lies there, until the chances add up to
 ``success``.  In every visited bucket exact distances are computed as one matrix
-product, and the best of all buckets and tables are merged.
+product, and the best of all buckets and tables are merged.  A query is first
+compared with a bounded sample; only what beats the best found there leaves a bucket.
 
 How a neighbour's projection follows the query's is measured on a bounded
 sample.  The number of directions follows the number of vectors.  Crowded
@@ -104,7 +105,7 @@ def _blocks(rows: DataFrame, own: DataFrame, other: DataFrame, this: str, that:
     sized = rows.join(own, ["table", "bucket"]).join(other, ["table", "bucket"])
     block = F.pmod(F.xxhash64("id", F.lit(1)), F.col(f"n_{this}"))
     return sized.select(
-        "table", "bucket", block.alias(this), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"n_{that}") - 1)).alias(that), "id", "v"
+        "table", "bucket", block.alias(this), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"n_{that}") - 1)).alias(that), "id", "v", "least"
     )
 
 
@@ -126,23 +127,39 @@ def nearest_neighbours(
     asked = _usable(queries, key, vector)
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
     rows, longest = index.agg(F.count("*"), F.max(length)).first()
-    sample = [r.v for r in index.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("v").collect()]
+    sampled = index.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).collect()
+    sample = [r.v for r in sampled]
     directions = max(0, round(math.log(max(rows, 1) / BUCKET_ROWS, 3)))
     hashes = fit_hashes(np.array(sample).reshape(len(sample), len(sample[0]) if sample else 0), longest or 1.0, directions, neighbours)
 
+    shared = spark.sparkContext.broadcast((np.array([r.id for r in sampled]), np.array(sample)))
+
+    def best_sampled(i: int, v: list[float]) -> tuple[list[int], list[float]]:
+        ids, matrix = shared.value
+        scores = np.where(ids == i, -np.inf, (matrix * np.array(v)).sum(axis=1))
+        best = np.lexsort((ids, -scores))[:neighbours]
+        return ids[best][scores[best] > -np.inf].tolist(), scores[best][scores[best] > -np.inf].tolist()
+
+    def compare(columns):
+        for i, v in zip(*columns, strict=True):
+            for other, score in zip(*best_sampled(i, v), strict=True):
+                yield i, other, score
+
     def place(columns):
         ids, values = columns
         for i, v, buckets in zip(ids, values, hashes.buckets(np.array(values)).tolist(), strict=True):
             for table, bucket in enumerate(buckets):
-                yield i, v, table, bucket
+                yield i, v, table, bucket, 0.0
 
     def visit(columns):
         for i, v in zip(*columns, strict=True):
+            scores = best_sampled(i, v)[1]
+            least = scores[-1] if len(scores) == neighbours else -math.inf
             for table, buckets in enumerate(hashes.probes(np.array(v), SUCCESS)):
                 for bucket in buckets.tolist():
-                    yield i, v, table, bucket
+                    yield i, v, table, bucket, least
 
-    schema = "id bigint, v array<double>, table int, bucket bigint"
+    schema = "id bigint, v array<double>, table int, bucket bigint, least double"
     placed, visits = map_rows(index, place, schema), map_rows(asked, visit, schema)
     blocks = lambda df, name: df.groupBy("table", "bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(f"n_{name}"))
     n_index, n_asked = blocks(placed, "x"), blocks(visits, "q")
@@ -152,6 +169,7 @@ def nearest_neighbours(
         if len(asking) and len(present):
             ids, own = present["id"].to_numpy(), asking["id"].to_numpy()
             order = np.argsort(ids)
+            floor = asking["least"].to_numpy() - 1e-9
             ids, matrix, wanted = ids[order], _matrix(present["v"])[order], _matrix(asking["v"])
             for at in range(0, len(own), 256):
                 scores = wanted[at : at + 256] @ matrix.T
@@ -159,7 +177,7 @@ def nearest_neighbours(
                 keep = min(neighbours, len(ids))
                 least = -np.partition(-scores, keep - 1, axis=1)[:, keep - 1]
                 for query, row, limit in zip(range(at, len(own)), scores, least, strict=False):
-                    close = np.flatnonzero((row >= limit - 1e-9) & (row > -np.inf))
+                    close = np.flatnonzero((row >= max(limit - 1e-9, floor[query])) & (row > -np.inf))
                     exact = (matrix[close] * wanted[query]).sum(axis=1)  # the same for equal vectors, wherever they stand
                     best = np.lexsort((ids[close], -exact))[:neighbours]
                     found["query_id"] += [own[query]] * len(best)
@@ -167,10 +185,11 @@ def nearest_neighbours(
                     found["score"] += exact[best].tolist()
         return pa.table(found, pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
+    pairs = "query_id bigint, vec_id bigint, score double"
     grid = ["table", "bucket", "q", "x"]
     left, right = _blocks(visits, n_asked, n_index, "q", "x"), _blocks(placed, n_index, n_asked, "x", "q")
-    found = left.groupBy(*grid).cogroup(right.groupBy(*grid)).applyInArrow(rank, "query_id bigint, vec_id bigint, score double")
-    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    found = left.groupBy(*grid).cogroup(right.groupBy(*grid)).applyInArrow(rank, pairs)
+    merged = found.unionByName(map_rows(asked, compare, pairs)).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
 

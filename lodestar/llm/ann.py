@@ -6,17 +6,23 @@ Gaussian directions and cuts every projection into three cells; the cells of
 all directions make a bucket.  A query visits buckets in the order of the
 estimated chance that a neighbour lies there, until the chances add up to
 ``success``.  In every visited bucket exact distances are computed as one matrix
-product, and the best of all buckets and tables are merged.  A query is first
-compared with a bounded sample; only what beats the best found there leaves a bucket.
+product, and the best of all buckets and tables are merged.
+
+Buckets that differ in their first two directions only form a region, which one
+task handles, so a query sends on its best of a region rather than of each bucket.
+A query is first compared with a bounded sample; only what beats the best found
+there leaves a region.
 
 How a neighbour's projection follows the query's is measured on a bounded
 sample.  The number of directions follows the number of vectors.  Crowded
-buckets are cut into blocks, so no task holds more than ``BLOCK_ROWS`` of each side.
+regions are cut into blocks, so no task holds more than about ``BLOCK_ROWS`` vectors
+and ``BLOCK_QUERIES`` queries at once.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +39,9 @@ NEIGHBOURS = 20
 TABLES = 2
 SUCCESS = 0.85  # in each table
 BUCKET_ROWS = 2000
-BLOCK_ROWS = 5000
+REGION_BUCKETS = 9
+BLOCK_ROWS = 30_000
+BLOCK_QUERIES = 5000
 SAMPLE_ROWS = 4096
 
 
@@ -101,11 +109,18 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _blocks(rows: DataFrame, own: DataFrame, other: DataFrame, this: str, that: str) -> DataFrame:
-    """Give each row of a bucket one block of its side and a copy for each block of the other side."""
-    sized = rows.join(own, ["table", "bucket"]).join(other, ["table", "bucket"])
+    """Give each row of a region one block of its side and a copy for each block of the other side."""
+    sized = rows.join(own, ["table", "region"]).join(other, ["table", "region"])
     block = F.pmod(F.xxhash64("id", F.lit(1)), F.col(f"n_{this}"))
     return sized.select(
-        "table", "bucket", block.alias(this), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"n_{that}") - 1)).alias(that), "id", "v", "least"
+        "table",
+        "region",
+        block.alias(this),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"n_{that}") - 1)).alias(that),
+        "id",
+        "v",
+        "cells",
+        "least",
     )
 
 
@@ -149,31 +164,40 @@ def nearest_neighbours(
         ids, values = columns
         for i, v, buckets in zip(ids, values, hashes.buckets(np.array(values)).tolist(), strict=True):
             for table, bucket in enumerate(buckets):
-                yield i, v, table, bucket, 0.0
+                yield i, v, table, bucket // REGION_BUCKETS, 1 << bucket % REGION_BUCKETS, 0.0
 
     def visit(columns):
         for i, v in zip(*columns, strict=True):
             scores = best_sampled(i, v)[1]
             least = scores[-1] if len(scores) == neighbours else -math.inf
             for table, buckets in enumerate(hashes.probes(np.array(v), SUCCESS)):
+                cells = defaultdict(int)
                 for bucket in buckets.tolist():
-                    yield i, v, table, bucket, least
+                    cells[bucket // REGION_BUCKETS] |= 1 << bucket % REGION_BUCKETS
+                for region, visited in cells.items():
+                    yield i, v, table, region, visited, least
 
-    schema = "id bigint, v array<double>, table int, bucket bigint, least double"
+    # ``cells`` has a bit for each bucket of the region: a vector's own, or those a query visits.
+    schema = "id bigint, v array<double>, table int, region bigint, cells int, least double"
     placed, visits = map_rows(index, place, schema), map_rows(asked, visit, schema)
-    blocks = lambda df, name: df.groupBy("table", "bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(f"n_{name}"))
-    n_index, n_asked = blocks(placed, "x"), blocks(visits, "q")
+    blocks = lambda df, name, size: df.groupBy("table", "region").agg(F.ceil(F.count("*") / size).alias(f"n_{name}"))
+    n_index, n_asked = blocks(placed, "x", BLOCK_ROWS), blocks(visits, "q", BLOCK_QUERIES)
 
     def rank(asking: pa.Table, present: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
         if len(asking) and len(present):
             ids, own = present["id"].to_numpy(), asking["id"].to_numpy()
-            order = np.argsort(ids)
-            floor = asking["least"].to_numpy() - 1e-9
+            order = np.argsort(present["cells"].to_numpy(), kind="stable")
             ids, matrix, wanted = ids[order], _matrix(present["v"])[order], _matrix(asking["v"])
-            for at in range(0, len(own), 256):
-                scores = wanted[at : at + 256] @ matrix.T
-                scores[own[at : at + 256, None] == ids] = -np.inf
+            cells, starts = np.unique(present["cells"].to_numpy()[order], return_index=True)
+            buckets = list(zip(cells, starts, [*starts[1:], len(ids)], strict=True))
+            visited, floor = asking["cells"].to_numpy(), asking["least"].to_numpy() - 1e-9
+            for at in range(0, len(own), 64):
+                scores = np.full((len(own[at : at + 64]), len(ids)), -np.inf)
+                for cell, start, end in buckets:
+                    visitors = np.flatnonzero(visited[at : at + 64] & cell)
+                    scores[visitors, start:end] = wanted[at + visitors] @ matrix[start:end].T
+                scores[own[at : at + 64, None] == ids] = -np.inf
                 keep = min(neighbours, len(ids))
                 least = -np.partition(-scores, keep - 1, axis=1)[:, keep - 1]
                 for query, row, limit in zip(range(at, len(own)), scores, least, strict=False):
@@ -186,7 +210,7 @@ def nearest_neighbours(
         return pa.table(found, pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
     pairs = "query_id bigint, vec_id bigint, score double"
-    grid = ["table", "bucket", "q", "x"]
+    grid = ["table", "region", "q", "x"]
     left, right = _blocks(visits, n_asked, n_index, "q", "x"), _blocks(placed, n_index, n_asked, "x", "q")
     found = left.groupBy(*grid).cogroup(right.groupBy(*grid)).applyInArrow(rank, pairs)
     merged = found.unionByName(map_rows(asked, compare, pairs)).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 class CountModel(NamedTuple):
     conditionals: DataFrame  # label, term, n
     sums: DataFrame  # label, total
+    terms: DataFrame | None = None  # _V, the number of distinct terms, where it was stored
 
 
 def term_occurrences(docs: DataFrame, keep: Sequence[str] = ("label",)) -> DataFrame:
@@ -117,6 +118,11 @@ def _vocab(conditionals: DataFrame, group: Sequence[str]) -> DataFrame:
     return conditionals.agg(F.count_distinct("term").alias("_V"))
 
 
+def term_total(model: CountModel) -> DataFrame:
+    """One row, ``_V``: the size of the model's vocabulary, counted unless stored with it."""
+    return _vocab(model.conditionals, ()) if model.terms is None else model.terms
+
+
 def score_table(
     docs: DataFrame,
     model: CountModel,
@@ -134,7 +140,7 @@ def score_table(
     group = list(group)
     alphas = [float(a) for a in alphas]
     parts = [f"_p{i}" for i in range(len(alphas))]
-    vocab = _vocab(model.conditionals, group)
+    vocab = _vocab(model.conditionals, group) if group else term_total(model)
 
     kept = [*group, doc_key, "label"]
     base_docs = _attach_labels(

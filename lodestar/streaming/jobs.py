@@ -6,8 +6,10 @@ checkpoint folder, and starts:
 
 * a stateful query whose state (per-word counts, per-vertex degrees, the
   current row of every reading id, per-(label, term) counts) is kept in
-  Structured Streaming's state store, in update mode, with a ``foreachBatch``
-  sink that writes only the changed keys to ``<out>/changes/batch_<id>``;
+  Structured Streaming's state store (RocksDB, so it may outgrow the executors'
+  memory), in update mode, with a ``foreachBatch`` sink that writes only the
+  changed keys to ``<out>/changes/batch_<id>``, and for monthly means and label
+  totals the sums as of that batch to ``<out>/totals/batch_<id>``;
 * where input lines can be malformed, a second, append-mode query writing
   those lines to ``<out>/quarantine`` through the exactly-once file sink.
 
@@ -20,7 +22,7 @@ twice.  The ``*_table`` readers give the current result from the change log.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,20 +56,34 @@ class IncrementalJob:
             q.stop()
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
 def _changes_query(aggregated: DataFrame, out_dir: str, keys: list[str], checkpoint_dir: str,
-                   name: str, available_now: bool) -> StreamingQuery:
-    path = f"{out_dir.rstrip('/')}/changes"
-
+                   name: str, available_now: bool,
+                   summarize: Callable[[DataFrame], DataFrame] | None = None,
+                   total_keys: Iterable[str] = ()) -> StreamingQuery:
+    """Log the changed rows of every batch and, with ``summarize``, keep its sums by ``total_keys``."""
     def handle(changes: DataFrame, batch_id: int) -> None:
-        ChangeLog(changes.sparkSession, path, keys).write(changes, batch_id)
+        log = _log(changes.sparkSession, out_dir, keys)
+        log.write(changes, batch_id)
+        if summarize:
+            log.update_totals(_totals(changes.sparkSession, out_dir), batch_id, summarize, list(total_keys))
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/state").queryName(name))
-    return _trigger(writer, available_now).start()
+              .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/state").queryName(f"{name} {out_dir}"))
+    conf = aggregated.sparkSession.conf
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, _ROCKSDB)  # a query keeps the settings it was started with
+    try:
+        return _trigger(writer, available_now).start()
+    finally:
+        conf.set(_STATE_STORE, before)
 
 
 def _quarantine_query(rejects: DataFrame, out_dir: str, checkpoint_dir: str, name: str,
@@ -75,12 +91,20 @@ def _quarantine_query(rejects: DataFrame, out_dir: str, checkpoint_dir: str, nam
     writer = (rejects.writeStream.outputMode("append").format("parquet")
               .option("path", f"{out_dir.rstrip('/')}/quarantine")
               .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/quarantine")
-              .queryName(f"{name}_quarantine"))
+              .queryName(f"{name} quarantine {out_dir}"))
     return _trigger(writer, available_now).start()
 
 
+def _log(spark: SparkSession, out_dir: str, keys: list[str]) -> ChangeLog:
+    return ChangeLog(spark, f"{out_dir.rstrip('/')}/changes", keys)
+
+
 def _changes(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
-    return ChangeLog(spark, f"{out_dir.rstrip('/')}/changes", keys).current(schema)
+    return _log(spark, out_dir, keys).current(schema)
+
+
+def _totals(spark: SparkSession, out_dir: str) -> Snapshots:
+    return Snapshots(spark, f"{out_dir.rstrip('/')}/totals")
 
 
 def quarantine_table(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
@@ -144,17 +168,24 @@ _READING_SCHEMA = ("reading_id bigint, station_id bigint, year int, month int, t
 
 
 def start_monthly_average(stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                          available_now: bool = False) -> IncrementalJob:
+                          available_now: bool = False, min_quality: float = 0.25) -> IncrementalJob:
     """Keep the current row of every reading id (latest arrival wins, so late
     rows and corrections apply whenever they arrive; nothing is dropped as
-    too late) over a stream of readings; unusable rows go to the quarantine."""
+    too late) over a stream of readings; unusable rows go to the quarantine.
+    Each batch also updates the monthly sums and counts of current, usable
+    readings of at least ``min_quality``."""
+    def monthly_sums(readings: DataFrame) -> DataFrame:
+        kept = relational.quality_filter(relational.usable_readings(readings), min_quality)
+        return kept.groupBy("year", "month").agg(F.sum("temperature").alias("total"), F.count("*").alias("readings"))
+
     rows = stream.select(*relational.READING_COLUMNS)
     others = [c for c in relational.READING_COLUMNS if c != "reading_id"]
     current = rows.groupBy("reading_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in others]), F.col("loaded_at")).alias("_r")
     ).select("reading_id", *[F.col(f"_r.{c}").alias(c) for c in others])
     return IncrementalJob([
-        _changes_query(current, out_dir, ["reading_id"], checkpoint_dir, "current_readings", available_now),
+        _changes_query(current, out_dir, ["reading_id"], checkpoint_dir, "current_readings", available_now,
+                       monthly_sums, ["year", "month"]),
         _quarantine_query(relational.quarantine_unusable_readings(rows), out_dir, checkpoint_dir,
                           "current_readings", available_now),
     ])
@@ -164,32 +195,38 @@ def current_readings_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return _changes(spark, out_dir, ["reading_id"], _READING_SCHEMA).select(*relational.READING_COLUMNS)
 
 
-def monthly_average_table(spark: SparkSession, out_dir: str, min_quality: float = 0.25) -> DataFrame:
-    """``(year, month, avg_value, readings)`` over the current usable readings."""
-    usable = relational.usable_readings(current_readings_table(spark, out_dir))
-    return relational.monthly_average(usable, min_quality, with_count=True)
+def monthly_average_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(year, month, avg_value, readings)`` as of the last batch; months left without readings have no row."""
+    sums = _totals(spark, out_dir).latest()
+    if sums is None:
+        return spark.createDataFrame([], "year int, month int, avg_value double, readings bigint")
+    mean = (F.col("total") / F.col("readings")).alias("avg_value")
+    return sums.where("readings > 0").select("year", "month", mean, "readings")
 
 
 # --- Naive Bayes --------------------------------------------------------------------------
 
 def start_naive_bayes_training(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                                corpus: str = "train", available_now: bool = False) -> IncrementalJob:
-    """Keep the conditionals ``n(label, term)`` current over a stream of
-    labelled lines (``line_no``, ``corpus``, ``value``)."""
+    """Keep the conditionals ``n(label, term)`` and the label totals current over
+    a stream of labelled lines (``line_no``, ``corpus``, ``value``)."""
     lines = stream.where(F.col("corpus") == corpus).select("line_no", "corpus", "value")
     docs = parse_labelled_documents(lines)
     conditionals = bayes.term_occurrences(docs).groupBy("label", "term").agg(F.count("*").alias("n"))
     return IncrementalJob([
-        _changes_query(conditionals, out_dir, ["label", "term"], checkpoint_dir, "nb_training", available_now),
+        _changes_query(conditionals, out_dir, ["label", "term"], checkpoint_dir, "nb_training", available_now,
+                       bayes.label_totals, ["label"]),
         _quarantine_query(quarantine_labelled_lines(lines), out_dir, checkpoint_dir, "nb_training",
                           available_now),
     ])
 
 
 def naive_bayes_model_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``(label, term, n, total)`` as of the last committed batch."""
-    conditionals = _changes(spark, out_dir, ["label", "term"], "label string, term string, n bigint")
-    sums = conditionals.groupBy("label").agg(F.sum("n").cast("bigint").alias("total"))
+    """``(label, term, n, total)`` as of the last batch whose label totals are written."""
+    totals = _totals(spark, out_dir)
+    last = max(totals.committed(), default=-1)
+    conditionals = _log(spark, out_dir, ["label", "term"]).current("label string, term string, n bigint", last + 1)
+    sums = totals.latest(last + 1) if last >= 0 else bayes.label_totals(conditionals)
     return bayes.model_table(bayes.CountModel(conditionals, sums))
 
 
@@ -204,16 +241,17 @@ def start_classification(stream: DataFrame, model: bayes.CountModel, out_dir: st
 
     Scoring needs joins and aggregations within a batch only, so each
     micro-batch is classified as a batch DataFrame in ``foreachBatch`` and its
-    predictions replace ``<out>/predictions/batch_<id>``.  The model is written
-    once as Parquet to ``<out>/model`` (kept across restarts).
+    predictions replace ``<out>/predictions/batch_<id>``.  The model and the size
+    of its vocabulary are written once as Parquet to ``<out>/model`` (kept across restarts).
     """
     spark = stream.sparkSession
     model_dir = f"{out_dir.rstrip('/')}/model"
-    for part, df in (("conditionals", model.conditionals), ("sums", model.sums)):
+    for part, df in (("conditionals", model.conditionals), ("sums", model.sums), ("terms", bayes.term_total(model))):
         if not is_complete(spark, f"{model_dir}/{part}"):
             df.write.mode("overwrite").parquet(f"{model_dir}/{part}")
     fixed = bayes.CountModel(spark.read.parquet(f"{model_dir}/conditionals"),
-                             spark.read.parquet(f"{model_dir}/sums"))
+                             spark.read.parquet(f"{model_dir}/sums"),
+                             spark.read.parquet(f"{model_dir}/terms"))
     lines = stream.where(F.col("corpus") == corpus).select("line_no", "corpus", "value")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -223,7 +261,7 @@ def start_classification(stream: DataFrame, model: bayes.CountModel, out_dir: st
 
     writer = (lines.writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/predictions")
-              .queryName("classification"))
+              .queryName(f"classification {out_dir}"))
     return IncrementalJob([
         _trigger(writer, available_now).start(),
         _quarantine_query(quarantine_labelled_lines(lines), out_dir, checkpoint_dir, "classification",

@@ -12,6 +12,7 @@ from lodestar.sources.documents import parse_labelled_documents
 from lodestar.sources.edges import parse_signed_edges, quarantine_link_lines
 from lodestar.sources.tables import read_table
 from lodestar.streaming import jobs
+from lodestar.streaming.changelog import ChangeLog
 from tests.conftest import rows_of
 
 
@@ -103,3 +104,35 @@ def test_naive_bayes_streams_equal_the_batch_jobs(spark, sf0001, tmp_path):
     run(jobs.start_classification(stream(spark, feed, lines.schema), model, out, ckpt, available_now=True))
     expected = bayes.classify(docs.where(F.col("corpus") == "test"), model)
     assert rows_of(jobs.predictions_table(spark, out)) == rows_of(expected)
+
+
+def test_monthly_table_is_current_after_each_batch(spark, tmp_path):
+    # Made-up readings: the second batch moves reading 1 to another month and the
+    # third brings an unusable correction of reading 2.
+    schema = ("reading_id bigint, station_id bigint, year int, month int, temperature double, "
+              "quality double, loaded_at timestamp_ntz")
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    steps = [
+        ([(1, 5, 2000, 1, 10.0, 0.9), (2, 5, 2000, 1, 20.0, 0.9)], [(2000, 1, 15.0, 2)]),
+        ([(1, 5, 2000, 2, 12.0, 0.9)], [(2000, 1, 20.0, 1), (2000, 2, 12.0, 1)]),
+        ([(2, 5, 2000, 1, None, 0.9)], [(2000, 2, 12.0, 1)]),
+    ]
+    for day, (rows, expected) in enumerate(steps, 1):
+        batch = spark.createDataFrame([(*r, f"2001-01-0{day} 00:00:00") for r in rows], schema.replace("timestamp_ntz", "string"))
+        batch.withColumn("loaded_at", F.to_timestamp_ntz("loaded_at")).coalesce(1).write.mode("append").parquet(feed)
+        run(jobs.start_monthly_average(stream(spark, feed, schema), out, ckpt, available_now=True))
+        assert rows_of(jobs.monthly_average_table(spark, out)) == expected
+
+
+def test_merged_change_log_reads_the_same(spark, tmp_path):
+    schema = "word string, n bigint"
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("a", 3), ("c", 4)], [("b", 7)]]
+    merging = ChangeLog(spark, str(tmp_path / "merging"), ["word"], merge_every=2)
+    plain = ChangeLog(spark, str(tmp_path / "plain"), ["word"])
+    for batch_id, rows in enumerate([*batches, batches[-1]]):
+        for log in (merging, plain):
+            log.write(spark.createDataFrame(rows, schema), min(batch_id, 4))  # the last batch is replayed
+        assert rows_of(merging.current(schema)) == rows_of(plain.current(schema))
+    assert merging.merged.committed() == [1, 3]
+    assert rows_of(merging.current(schema)) == [("a", 3), ("b", 7), ("c", 4)]
+    assert rows_of(merging.current(schema, before=3)) == [("a", 2), ("b", 1), ("c", 1)]

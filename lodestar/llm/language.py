@@ -32,7 +32,9 @@ DICTIONARIES = 4
 DICTIONARY_BYTES = 16384
 PIECE_BYTES = 4096
 #: Least relative gap between the best two languages; below it a text is rejected.
-MIN_MARGIN = 0.0005
+#: Nearly all texts of random letters or in a language without a dictionary stay
+#: below, and most that are half in one language and half in another.
+MIN_MARGIN = 0.03
 #: Put before each text.  The coder stores what doesn't shrink as it is, so a text
 #: of one or two words would otherwise take as many bytes in every language.
 LEAD = b" " * 64

@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from lodestar.llm.rows import keep_rows, map_rows, read_whole
 
 UNDETERMINED = "und"
-#: Labelled texts used for each language, and the characters cut from each.
+#: Distinct labelled texts used for each language, and the characters cut from each.
 SAMPLES_PER_LANGUAGE = 300
 SAMPLE_CHARS = 320
 DICTIONARIES = 4
@@ -101,7 +101,7 @@ def dictionary_contents(samples: Iterable[tuple[str, str]]) -> dict[str, list[by
 def fit_language_classifier(
     labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = SAMPLES_PER_LANGUAGE
 ) -> dict[str, list[bytes]]:
-    """Dictionary contents from at most ``per_language`` labelled texts of each language.
+    """Dictionary contents from at most ``per_language`` distinct labelled texts of each language.
 
     Texts are taken in the order of a hash of their content, so the choice
     does not depend on how the rows are stored.  Rows without text or label
@@ -114,7 +114,7 @@ def fit_language_classifier(
     h = F.xxhash64("text")
     last = F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS)
     cuts = usable.select("lang", h.alias("h"), F.substring("text", F.pmod(h, last) + 1, F.lit(SAMPLE_CHARS)).alias("cut"))
-    chosen = cuts.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    chosen = cuts.distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
     rows = chosen.select("lang", "h", "cut").collect()
     return dictionary_contents((r.lang, r.cut) for r in sorted(rows, key=lambda r: (r.lang, r.h, r.cut)))
 

@@ -130,9 +130,9 @@ def block_probability(model: UrlModel, urls: list[str | None]) -> np.ndarray:
 
 
 def fit_url_model(labelled: DataFrame, url: str = "url", limit: int = TRAINING_URLS) -> UrlModel:
-    """Train on at most ``limit`` rows (``url``, ``blocked`` 0 or 1), in the order of a hash of the URL."""
+    """Train on at most ``limit`` distinct rows (``url``, ``blocked`` 0 or 1), in the order of a hash of the URL."""
     usable = labelled.where(F.col(url).isNotNull() & F.col("blocked").isin(0, 1)).select(F.col(url).alias("u"), "blocked")
-    rows = usable.orderBy(F.xxhash64("u"), "u", "blocked").limit(limit).collect()
+    rows = usable.distinct().orderBy(F.xxhash64("u"), "u", "blocked").limit(limit).collect()
     return train_url_model([r.u for r in rows], np.array([r.blocked for r in rows], dtype=float))
 
 

@@ -4,9 +4,11 @@ A text becomes a sequence of short units that restart at every word.  Of all
 runs of ``RUN`` units those are anchors whose smallest unit, by hash, stands at
 one of the run's ends.  That depends on the run alone, so an edit changes only
 the anchors that touch it, and texts with common passages have anchors in
-common wherever the passages stand.  The fingerprint keeps the ``KEPT`` smallest
-anchor hashes; the share of common ones among the smallest of both estimates
-how much two texts have in common.
+common wherever the passages stand.  The fingerprint keeps every anchor whose hash
+is below a fixed limit, one in ``ONE_IN``, and the ``KEPT`` smallest in any case, each
+with its first position.  So it grows with the text, and a common passage shows in
+texts of any length.  The share of common hashes, as far as both fingerprints
+hold them all, estimates how much two texts have in common.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ from lodestar.llm.rows import read_whole
 UNIT = r"[\x21-\x7e]{1,3}|[^\x00-\x20\x7f]"
 RUN = 4
 KEPT = 64
-HEX_DIGITS = 8
+ONE_IN = 8
+#: Digits of an anchor's hash and of its position, counted in units.
+HEX_DIGITS, PLACE_DIGITS = 8, 6
 
 
 def _let(value: Column, use) -> Column:
@@ -49,20 +53,31 @@ def syncmer_anchors(text: Column) -> Column:
 
 
 def syncmer_fingerprint(text: Column) -> Column:
-    """The smallest distinct anchor hashes, each as ``HEX_DIGITS`` digits, in one string."""
-    short = F.transform(F.array_compact(syncmer_anchors(text)), lambda a: F.shiftrightunsigned(a, 64 - 4 * HEX_DIGITS))
-    smallest = F.slice(F.sort_array(F.array_distinct(short)), 1, KEPT)
-    return F.array_join(F.transform(smallest, lambda a: F.lpad(F.hex(a), HEX_DIGITS, "0")), "")
+    """The kept anchors by hash, each as digits of its hash and first position, in one string."""
+    places = 16**PLACE_DIGITS
+    hashed = lambda a: F.shiftright(a, 4 * PLACE_DIGITS)
+
+    def packed(anchor: Column, at: Column) -> Column:
+        return F.shiftrightunsigned(anchor, 64 - 4 * HEX_DIGITS) * places + F.least(at, F.lit(places - 1))
+
+    every = F.sort_array(F.array_compact(F.transform(syncmer_anchors(text), packed)))
+    first = _let(every, lambda s: F.filter(s, lambda a, i: (i == 0) | (hashed(a) != hashed(F.get(s, i - 1)))))
+    kept = F.filter(first, lambda a, i: (i < KEPT) | (hashed(a) < 16**HEX_DIGITS // ONE_IN))
+    return F.array_join(F.transform(kept, lambda a: F.lpad(F.hex(a), HEX_DIGITS + PLACE_DIGITS, "0")), "")
 
 
 def fingerprint_likeness(a: Column, b: Column) -> Column:
     """Estimated share of common anchors, from 0 to 1; two empty fingerprints are alike."""
-    parts = lambda f: F.regexp_extract_all(f, F.lit(f".{{{HEX_DIGITS}}}"), F.lit(0))
+    parts = lambda f: F.regexp_extract_all(f, F.lit(f"(.{{{HEX_DIGITS}}}).{{{PLACE_DIGITS}}}"), F.lit(1))
+    limit = f"{16**HEX_DIGITS // ONE_IN - 1:0{HEX_DIGITS}X}"
+
+    def complete_to(hashes: Column) -> Column:
+        return F.when(F.size(hashes) < KEPT, "F" * HEX_DIGITS).otherwise(F.greatest(F.element_at(hashes, -1), F.lit(limit)))
 
     def share(s: Column) -> Column:
-        smallest = F.slice(F.sort_array(F.array_union(s["a"], s["b"])), 1, KEPT)
-        common = F.size(F.array_intersect(F.array_intersect(smallest, s["a"]), s["b"]))
-        return common / F.size(smallest)
+        up_to = F.least(complete_to(s["a"]), complete_to(s["b"]))
+        both = F.size(F.filter(F.array_intersect(s["a"], s["b"]), lambda h: h <= up_to))
+        return both / F.size(F.filter(F.array_union(s["a"], s["b"]), lambda h: h <= up_to))
 
     return F.when(a == b, F.lit(1.0)).otherwise(_let(F.struct(parts(a).alias("a"), parts(b).alias("b")), share))
 

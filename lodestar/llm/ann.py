@@ -48,8 +48,9 @@ SAMPLE_ROWS = 4096
 class Hashes(NamedTuple):
     directions: np.ndarray  # table, direction, dimension
     cuts: np.ndarray  # table, direction, the two inner edges of its cells
-    follow: float  # a neighbour's projection is follow * the query's, give or take spread
-    spread: float
+    follow: float  # a neighbour's projection is follow * the query's + offset, give or take spread
+    offset: np.ndarray  # table, direction; the added coordinate shifts all projections of a direction
+    spread: np.ndarray  # table, direction
     longest: float
 
     def project(self, vectors: np.ndarray, extra: np.ndarray) -> np.ndarray:
@@ -64,8 +65,8 @@ class Hashes(NamedTuple):
     def probes(self, query: np.ndarray, success: float) -> list[np.ndarray]:
         """For each table the buckets to visit, likeliest first."""
         scaled = query * (self.longest / np.linalg.norm(query))
-        middle = self.follow * self.project(scaled[None], np.zeros(1))[0]
-        below = 0.5 * (1 + np.vectorize(math.erf)((self.cuts - middle[..., None]) / (self.spread * math.sqrt(2)))) if self.cuts.size else self.cuts
+        middle = self.follow * self.project(scaled[None], np.zeros(1))[0] + self.offset
+        below = 0.5 * (1 + np.vectorize(math.erf)((self.cuts - middle[..., None]) / (self.spread[..., None] * math.sqrt(2)))) if self.cuts.size else self.cuts
         found = []
         for table in below:
             chance = np.ones(1)
@@ -80,7 +81,8 @@ def fit_hashes(sample: np.ndarray, longest: float, directions: int, neighbours:
     """Draw directions, and measure on the sample how neighbours' projections follow a query's."""
     rng = np.random.default_rng(seed)
     drawn = rng.normal(size=(TABLES, directions, sample.shape[1] + 1))
-    hashes = Hashes(drawn, np.zeros((TABLES, directions, 2)), 1.0, 1.0, longest)
+    level = np.zeros((TABLES, directions))
+    hashes = Hashes(drawn, np.zeros((TABLES, directions, 2)), 1.0, level, level + 1, longest)
     if not directions:
         return hashes
     extra = np.sqrt(np.maximum(longest**2 - (sample**2).sum(axis=1), 0))
@@ -91,9 +93,13 @@ def fit_hashes(sample: np.ndarray, longest: float, directions: int, neighbours:
     scores[np.arange(len(queries)), np.arange(len(queries))] = -np.inf
     near = np.argsort(-scores, axis=1)[:, :neighbours]
     asked = hashes.project(queries, np.zeros(len(queries)))[:, None]
-    follow = float((asked * projected[near]).sum() / (asked**2 * np.ones_like(projected[near])).sum())
-    spread = float(np.std(projected[near] - follow * asked)) or 1e-9
-    return hashes._replace(cuts=cuts, follow=follow, spread=spread)
+    found = projected[near]
+    centre, level = asked.mean(axis=(0, 1)), found.mean(axis=(0, 1))
+    varied = ((asked - centre) ** 2 * np.ones_like(found)).sum()
+    follow = float(((asked - centre) * (found - level)).sum() / max(varied, 1e-9))
+    offset = level - follow * centre
+    spread = np.maximum(np.std(found - follow * asked - offset, axis=(0, 1)), 1e-9)
+    return hashes._replace(cuts=cuts, follow=follow, offset=offset, spread=spread)
 
 
 def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodestar.operators import names
 from lodestar.operators import relational as ops
 from lodestar.sources.storage import fresh_folder
 from lodestar.sources.tables import read_table
@@ -67,6 +68,11 @@ def books_per_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.books_per_author(_books(spark, tables_dir), _authors(spark, tables_dir))
 
 
+def author_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(author_id, other_id, edits)``: authors who are probably one person under differently written names."""
+    return names.matching_names(_authors(spark, tables_dir))
+
+
 def orphan_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Book rows that join no author, with the reason."""
     return ops.orphan_books(_books(spark, tables_dir), _authors(spark, tables_dir))

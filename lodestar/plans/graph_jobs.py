@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import graph as ops
+from lodestar.operators import network
 from lodestar.operators import reach
 from lodestar.operators import udf
 from lodestar.sources.edges import parse_edges, parse_signed_edges, quarantine_link_lines
@@ -245,6 +246,16 @@ def cascade_reach_per_seed(spark: SparkSession, tables_dir: str, seed: int = DEF
     return owners.groupBy(F.col("owner").alias("seed")).agg(F.count("*").alias("vertices"))
 
 
+def link_page_rank(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """``(id, rank)``: the attention that flows to every vertex along links, within 1%."""
+    return network.page_rank(spark, _edges(spark, tables_dir), work_dir or fresh_folder(spark, "page-rank"))
+
+
+def signed_triangle_balance(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """``(hostile, balanced, triangles)``: whether friends of friends tend to be friends."""
+    return network.triangle_balance(spark, _signed(spark, tables_dir), work_dir or fresh_folder(spark, "triangles"))
+
+
 def count_group_rows(key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Example group function: the key and its number of rows, folded one
     batch at a time."""
@@ -476,3 +487,13 @@ SELECT g.p, g.rounds::INTEGER AS rounds, count(b.id)::BIGINT AS reached
 FROM grid g LEFT JOIN best b ON b.p = g.p AND b.hop <= g.rounds
 GROUP BY g.p, g.rounds
 """
+
+TRIANGLE_BALANCE_SQL = f"""
+WITH {_EDGES_SQL},
+t AS (SELECT least(src, dst) AS a, greatest(src, dst) AS b, (NOT bool_and(is_friend))::INTEGER AS h
+      FROM signed WHERE src <> dst GROUP BY ALL),
+found AS (SELECT x.h + y.h + z.h AS hostile, count(*) AS n
+          FROM t x JOIN t y ON y.a = x.b JOIN t z ON z.a = x.a AND z.b = y.b GROUP BY 1)
+SELECT g.i::INTEGER AS hostile, g.i % 2 = 0 AS balanced, coalesce(n, 0)::BIGINT AS triangles
+FROM range(4) g(i) LEFT JOIN found ON found.hostile = g.i
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodestar.operators import history
 from lodestar.operators import relational as ops
 from lodestar.sources.storage import fresh_folder
 from lodestar.sources.tables import read_table
@@ -93,6 +94,11 @@ def station_temperature_anomalies(spark: SparkSession, tables_dir: str, min_qual
     return ops.temperature_anomalies(months)
 
 
+def monthly_average_as_known(spark: SparkSession, tables_dir: str, min_quality: float = 0.25) -> DataFrame:
+    """Monthly means as they stood at the end of every month, so that past reports can be reproduced."""
+    return history.monthly_average_as_known(_readings(spark, tables_dir), min_quality)
+
+
 # --- reference SQL (DuckDB dialect, over a view ``readings``) -------------------------------
 
 MONTHLY_AVERAGE_SQL = """
@@ -154,3 +160,14 @@ SELECT station_id, sum(rows)::BIGINT AS rows, count(*)::BIGINT AS readings,
        sum(late_rows)::BIGINT AS late_rows
 FROM per_reading GROUP BY station_id
 """
+
+MONTHLY_AVERAGE_AS_KNOWN_SQL = """
+WITH reports AS (SELECT DISTINCT date_trunc('month', loaded_at) + INTERVAL 1 MONTH AS next_month FROM readings),
+versions AS (SELECT DISTINCT *, min(loaded_at) OVER (PARTITION BY reading_id ORDER BY loaded_at
+                    RANGE BETWEEN INTERVAL 1 MICROSECOND FOLLOWING AND UNBOUNDED FOLLOWING) AS replaced_at
+             FROM readings)
+SELECT (next_month - INTERVAL 1 DAY)::DATE AS as_of, year, month, avg(temperature) AS avg_value, count(*)::BIGINT AS readings
+FROM reports JOIN versions ON loaded_at < next_month AND (replaced_at IS NULL OR replaced_at >= next_month)
+WHERE temperature IS NOT NULL AND month BETWEEN 1 AND 12 AND temperature <> -9999.0 AND quality >= 0.25
+GROUP BY ALL
+"""

@@ -35,7 +35,7 @@ REPORTED = 2000
 SLICE_BYTES = 8_000_000
 TABLE_BITS = 26
 #: Occurrences of phrases for each summary, on average.
-SUMMARY_MASS = 1 << 25
+SUMMARY_MASS = 1 << 23
 
 _SPACE, _BREAK = 1, 2
 _KINDS = np.zeros(256, np.uint8)
@@ -173,13 +173,13 @@ def surviving_hashes(texts: DataFrame, common: np.ndarray, least: int, summaries
     def merge(key, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mass, keys, counts, waiting, size = 0, np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
         for batch in rows:
-            for row in batch.to_pylist():
-                if not row["filled"]:
+            for filled, more, *counters in zip(*map(batch.column, ("filled", "mass", "keys", "counts")), strict=True):
+                if not filled.as_py():
                     if waiting or len(keys):
                         raise ValueError("occurrences must come before counters")
-                    mass += row["mass"]
+                    mass += more.as_py()
                     continue
-                waiting.append((np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int32)))
+                waiting.append(tuple(np.frombuffer(c.as_buffer(), t) for c, t in zip(counters, (np.uint64, np.int32), strict=True)))
                 size += len(waiting[-1][0])
                 if size > max(len(keys), 1 << 20):
                     keys, counts = lowered(*summed(*map(np.concatenate, zip((keys, counts), *waiting, strict=True))), mass // least + 1)

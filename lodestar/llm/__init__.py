@@ -4,7 +4,8 @@
 classifier), ``neardup`` (SimHash components), ``pii`` (format-preserving
 pseudonyms), ``packing`` (sum-of-squares sequence packing), ``bpe`` (streaming
 byte-pair transducer), ``urls`` (boosted trees on URL features), ``syncmers``
-(closed-syncmer fingerprints), ``secrets`` (compression novelty) and ``ann``
-(multiprobe hashing search).  Each module's operators take and return
+(closed-syncmer fingerprints), ``secrets`` (compression novelty) ``ann``
+(multiprobe hashing search), ``pieces`` (SentencePiece agendas), ``manifest``
+(Merkle proofs) and ``phrases`` (collocations).  Each module's operators take and return
 DataFrames; its ``*_table``-style job takes ``(spark, tables_dir)``.
 """

@@ -107,13 +107,13 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
 
 
-def lowered(keys: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``capacity`` counters: all go down by the largest one that has no room."""
+def lowered(keys: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """At most ``capacity`` counters, and by how much all went down: the largest one that has no room."""
     if len(keys) <= capacity:
-        return keys, counts
+        return keys, counts, 0
     cut = np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1]
     kept = counts > cut
-    return keys[kept], counts[kept] - cut
+    return keys[kept], counts[kept] - cut, int(cut)
 
 
 def _bit_table(hashes: DataFrame) -> np.ndarray:
@@ -171,7 +171,7 @@ def surviving_hashes(texts: DataFrame, common: np.ndarray, least: int, summaries
             })
 
     def merge(key, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mass, keys, counts, waiting, size = 0, np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+        mass, keys, counts, waiting, size, missing = 0, np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0, 0
         for batch in rows:
             for filled, more, *counters in zip(*map(batch.column, ("filled", "mass", "keys", "counts")), strict=True):
                 if not filled.as_py():
@@ -182,10 +182,11 @@ def surviving_hashes(texts: DataFrame, common: np.ndarray, least: int, summaries
                 waiting.append(tuple(np.frombuffer(c.as_buffer(), t) for c, t in zip(counters, (np.uint64, np.int32), strict=True)))
                 size += len(waiting[-1][0])
                 if size > max(len(keys), 1 << 20):
-                    keys, counts = lowered(*summed(*map(np.concatenate, zip((keys, counts), *waiting, strict=True))), mass // least + 1)
-                    waiting, size = [], 0
-        keys, counts = lowered(*summed(*map(np.concatenate, zip((keys, counts), *waiting, strict=True))), mass // least + 1)
-        yield pa.RecordBatch.from_pydict({"hash": keys.astype(np.int64), "counter": counts.astype(np.int64)})
+                    keys, counts, cut = lowered(*summed(*map(np.concatenate, zip((keys, counts), *waiting, strict=True))), mass // least + 1)
+                    waiting, size, missing = [], 0, missing + cut
+        keys, counts, cut = lowered(*summed(*map(np.concatenate, zip((keys, counts), *waiting, strict=True))), mass // least + 1)
+        enough = counts + missing + cut >= least  # no phrase occurs more often than its counter and all that was taken off
+        yield pa.RecordBatch.from_pydict({"hash": keys[enough].astype(np.int64), "counter": counts[enough].astype(np.int64)})
 
     merge.__annotations__ = {"key": tuple[pa.Scalar, ...], "rows": Iterator[pa.RecordBatch], "return": Iterator[pa.RecordBatch]}
     dealt = texts.mapInArrow(count, "part bigint, mass bigint, filled boolean, keys binary, counts binary")

@@ -7,7 +7,8 @@ one half of the value is shifted by a keyed hash of the other half, in turns.
 So the same value always gets the same pseudonym, in every document, different
 values get different ones, and whoever holds the key can undo it.
 
-Numbers that fail their check (Luhn, mod 97, octets, calendar) stay as they are.
+Numbers that fail their check (Luhn, mod 97, octets, calendar) stay as they are, and so
+do dates in the first hundred and the last hundred and twenty years of the calendar, such as 9999-12-31.
 """
 
 from __future__ import annotations
@@ -18,8 +19,12 @@ from pyspark.sql import functions as F
 from lodestar.llm.rows import read_whole
 
 ROUNDS = 8
-#: Dates in this span are permuted among themselves: 270 * 270 days.
+#: Dates are permuted within spans of 270 * 270 days, one of which starts on this day.
 FIRST_DAY, DATE_SIDE = "1900-01-01", 270
+#: The spans that lie between the years 1 and 9999, counted from that one.
+SPANS = (-9, 39)
+#: A month-first date is moved on until it can't be read day first; each move does that with a chance of 0.6.
+MOST_MOVES = 64
 
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
@@ -143,10 +148,27 @@ def _ipv4(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, form: str, key: str) -> Column:
+    """The pseudonym of a date written as ``form``; null if it is none.
+
+    Month-first dates are permuted among those that can't be read day first, so that
+    no two different dates share a pseudonym.
+    """
     first = F.to_date(F.lit(FIRST_DAY))
-    day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), first)
-    moved = F.date_format(F.date_add(first, permuted_number(day, DATE_SIDE, key).cast("int")), form)
-    return F.when(day.between(0, DATE_SIDE**2 - 1), moved)
+    size = DATE_SIDE**2
+    on = lambda day: F.date_add(first, day.cast("int"))
+
+    def moved(day: Column) -> Column:
+        return _let(F.pmod(day, F.lit(size)), lambda place: day - place + permuted_number(place, DATE_SIDE, key))
+
+    def settled(day: Column) -> Column:
+        if not form.startswith("MM"):
+            return moved(day)
+        move_on = lambda d, _: F.when(F.dayofmonth(on(d)) <= 12, moved(d)).otherwise(d)
+        return F.aggregate(F.sequence(F.lit(1), F.lit(MOST_MOVES)), moved(day), move_on)
+
+    day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), first).cast("bigint")
+    inside = lambda d: d.between(SPANS[0] * size, (SPANS[1] + 1) * size - 1)
+    return _let(day, lambda d: F.when(inside(d), F.date_format(on(settled(d)), form)).when(d.isNotNull(), value))
 
 
 def pseudonym(value: Column, key: str) -> Column:

@@ -33,9 +33,13 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(r"passw|secret|token|api.?key|private|credential|bearer|auth|access.?key|signature", re.ASCII | re.IGNORECASE)
 #: How far from a candidate the sensitive word may stand, and the text that primes the coder.
 CONTEXT_CHARS, AROUND_CHARS = 64, 512
-#: Least marginal bytes for each character; random hexadecimal digits need about half a byte.
-LEAST_NOVELTY = 0.5
-#: The same for strings without a digit, of which the letters are measured in lower case
+#: Least marginal bytes for each character, by the characters used: amid others of
+#: their kind, random hexadecimal digits need half a byte, letters and digits about 0.75.
+LEAST_HEX_NOVELTY, LEAST_NOVELTY = 0.5, 0.65
+HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
+#: Numbers as names have them: a word's own (dates, versions), at its end, or before a capitalized word.
+NUMBER = re.compile(r"(?<![A-Za-z0-9])[0-9]+|[0-9]+(?![A-Za-z0-9])|[0-9]+(?=[A-Z][a-z]{2})")
+#: The least for strings without digits but such numbers, of which the letters are measured in lower case
 #: behind a fixed text, as the coder's cost of a letter depends on what it wrote before.
 #: About 87 in 100 long identifiers need less, and 98 in 100 random strings of letters more.
 LEAST_LETTER_NOVELTY = 0.53
@@ -94,10 +98,11 @@ def _is_novel(coder: zstandard.ZstdCompressor, text: str, start: int, end: int)
     candidate = text[start:end]
     around = text[max(0, start - AROUND_CHARS) : start] + text[end : end + AROUND_CHARS]
     around = around.replace(candidate, "")  # a key given twice is no less a key
-    if any(map(str.isdigit, candidate)):
-        return novelty(coder, around, candidate) >= LEAST_NOVELTY
-    letters = "".join(filter(str.isalpha, candidate)).lower()
-    return letters != "" and novelty(_coder(around.lower()), LETTERS_BEFORE, letters) * len(letters) >= LEAST_LETTER_NOVELTY * len(candidate)
+    name = NUMBER.sub("", candidate)
+    if candidate.isdigit() or any(map(str.isdigit, name)):
+        return novelty(coder, around, candidate) >= (LEAST_HEX_NOVELTY if HEX_DIGITS.issuperset(candidate) else LEAST_NOVELTY)
+    letters = "".join(filter(str.isalpha, name)).lower()
+    return letters != "" and novelty(_coder(around.lower()), LETTERS_BEFORE, letters) * len(letters) >= LEAST_LETTER_NOVELTY * len(name)
 
 
 def _in_sensitive_context(text: str) -> list[tuple[int, int]]:

@@ -256,6 +256,11 @@ def signed_triangle_balance(spark: SparkSession, tables_dir: str, work_dir: str
     return network.triangle_balance(spark, _signed(spark, tables_dir), work_dir or fresh_folder(spark, "triangles"))
 
 
+def link_core_numbers(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """``(id, core)``: how deep every vertex sits in the dense part of the network."""
+    return network.core_numbers(spark, _edges(spark, tables_dir), work_dir or fresh_folder(spark, "core-numbers"))
+
+
 def count_group_rows(key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Example group function: the key and its number of rows, folded one
     batch at a time."""

@@ -173,10 +173,15 @@ def start_monthly_average(stream: DataFrame, out_dir: str, checkpoint_dir: str,
     rows and corrections apply whenever they arrive; nothing is dropped as
     too late) over a stream of readings; unusable rows go to the quarantine.
     Each batch also updates the monthly sums and counts of current, usable
-    readings of at least ``min_quality``."""
+    readings of at least ``min_quality``.  Sums are decimals, so what a correction
+    takes off leaves no trace; values too large for them, infinite or NaN are
+    counted one by one as ``outlier``."""
     def monthly_sums(readings: DataFrame) -> DataFrame:
         kept = relational.quality_filter(relational.usable_readings(readings), min_quality)
-        return kept.groupBy("year", "month").agg(F.sum("temperature").alias("total"), F.count("*").alias("readings"))
+        value = F.col("temperature")
+        outlier = F.when(F.abs(value) < 1e15, None).otherwise(value).alias("outlier")
+        exact = F.when(F.abs(value) < 1e15, value).cast("decimal(28,12)")
+        return kept.groupBy("year", "month", outlier).agg(F.sum(exact).alias("total"), F.count("*").alias("readings"))
 
     rows = stream.select(*relational.READING_COLUMNS)
     others = [c for c in relational.READING_COLUMNS if c != "reading_id"]
@@ -185,7 +190,7 @@ def start_monthly_average(stream: DataFrame, out_dir: str, checkpoint_dir: str,
     ).select("reading_id", *[F.col(f"_r.{c}").alias(c) for c in others])
     return IncrementalJob([
         _changes_query(current, out_dir, ["reading_id"], checkpoint_dir, "current_readings", available_now,
-                       monthly_sums, ["year", "month"]),
+                       monthly_sums, ["year", "month", "outlier"]),
         _quarantine_query(relational.quarantine_unusable_readings(rows), out_dir, checkpoint_dir,
                           "current_readings", available_now),
     ])
@@ -200,8 +205,9 @@ def monthly_average_table(spark: SparkSession, out_dir: str) -> DataFrame:
     sums = _totals(spark, out_dir).latest()
     if sums is None:
         return spark.createDataFrame([], "year int, month int, avg_value double, readings bigint")
-    mean = (F.col("total") / F.col("readings")).alias("avg_value")
-    return sums.where("readings > 0").select("year", "month", mean, "readings")
+    total = F.coalesce(F.col("outlier") * F.col("readings"), F.col("total").cast("double"))
+    months = sums.where("readings > 0").groupBy("year", "month").agg(F.sum(total).alias("total"), F.sum("readings").alias("readings"))
+    return months.select("year", "month", (F.col("total") / F.col("readings")).alias("avg_value"), "readings")
 
 
 # --- Naive Bayes --------------------------------------------------------------------------

@@ -1,4 +1,4 @@
-"""Page rank, triangles, name matches, monthly means as known and text folders, against SQL and brute force."""
+"""Page rank, triangles, core numbers, name matches, monthly means as known and text folders, against SQL and brute force."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pytest
 
+from lodestar.operators import network
 from lodestar.operators.names import matching_names, name_parts
 from lodestar.plans import book_jobs, graph_jobs, reading_jobs
 from lodestar.sources.lines import read_text_folder
@@ -39,6 +40,36 @@ def tables(request, data_dir):
     return os.path.join(data_dir, request.param)
 
 
+def brute_cores(pairs):
+    """Core numbers by taking off the vertex with the fewest ties, one at a time."""
+    near = collections.defaultdict(set)
+    for a, b in pairs:
+        near[a] |= {b} - {a}
+        near[b] |= {a} - {b}
+    cores, k = {}, 0
+    while near:
+        v = min(near, key=lambda x: len(near[x]))
+        k = cores[v] = max(k, len(near[v]))
+        for other in near.pop(v):
+            near[other].discard(v)
+    return cores
+
+
+def test_core_numbers(spark, tables):
+    pairs = [(r.src, r.dst) for r in graph_jobs.parse_edge_list(spark, tables).collect()]
+    rows = graph_jobs.link_core_numbers(spark, tables).collect()
+    assert {r.id: r.core for r in rows} == brute_cores(pairs)
+    assert len(rows) == len(brute_cores(pairs))
+
+
+def test_core_numbers_of_small_networks(spark, tmp_path):
+    clique = [(a, b) for a in range(4) for b in range(a)]
+    cases = {"empty": [], "loop": [(7, 7)], "mixed": [*clique, (0, 4), (4, 5), (5, 4), (5, 5), (6, 6), (0, 1), (4, 1)]}
+    for name, pairs in cases.items():
+        edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
+        assert {r.id: r.core for r in network.core_numbers(spark, edges, str(tmp_path / name)).collect()} == brute_cores(pairs)
+
+
 def test_triangles(spark, tables):
     assert_same_rows(graph_jobs.signed_triangle_balance(spark, tables), graph_jobs.TRIANGLE_BALANCE_SQL, tables)
 

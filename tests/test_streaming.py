@@ -124,6 +124,22 @@ def test_monthly_table_is_current_after_each_batch(spark, tmp_path):
         assert rows_of(jobs.monthly_average_table(spark, out)) == expected
 
 
+def test_corrected_outliers_leave_no_trace(spark, tmp_path):
+    # Made-up readings: a NaN and a huge value that later batches correct.
+    schema = "reading_id bigint, station_id bigint, year int, month int, temperature double, quality double, loaded_at timestamp_ntz"
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    steps = [
+        ([(1, 5, 2000, 1, 4.3, 0.9), (2, 5, 2000, 1, 1e17, 0.9)], [(2000, 1, (1e17 + 4.3) / 2, 2)]),
+        ([(2, 5, 2000, 1, 6.0, 0.9), (3, 5, 2000, 2, float("nan"), 0.9)], None),
+        ([(3, 5, 2000, 2, -1.5, 0.9)], [(2000, 1, 5.15, 2), (2000, 2, -1.5, 1)]),
+    ]
+    for day, (rows, expected) in enumerate(steps, 1):
+        batch = spark.createDataFrame([(*r, f"2001-01-0{day} 00:00:00") for r in rows], schema.replace("timestamp_ntz", "string"))
+        batch.withColumn("loaded_at", F.to_timestamp_ntz("loaded_at")).coalesce(1).write.mode("append").parquet(feed)
+        run(jobs.start_monthly_average(stream(spark, feed, schema), out, ckpt, available_now=True))
+        assert expected is None or rows_of(jobs.monthly_average_table(spark, out)) == expected
+
+
 def test_merged_change_log_reads_the_same(spark, tmp_path):
     schema = "word string, n bigint"
     batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("a", 3), ("c", 4)], [("b", 7)]]

@@ -34,8 +34,10 @@ REPORTED = 2000
 #: Bytes of text that are counted together, unless a single text is longer.
 SLICE_BYTES = 8_000_000
 TABLE_BITS = 26
-#: Occurrences of phrases for each summary, on average.
+#: Most occurrences of phrases for each summary, on average.
 SUMMARY_MASS = 1 << 23
+#: Counters for each phrase that could be frequent.  One would do; more keep out those that nearly are.
+SPARE_COUNTERS = 8
 
 _SPACE, _BREAK = 1, 2
 _KINDS = np.zeros(256, np.uint8)
@@ -149,16 +151,21 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "word").agg(F.sum("n").alias("n"), F.first("hash").alias("hash"))
 
 
-def surviving_hashes(texts: DataFrame, common: np.ndarray, least: int, summaries: int) -> DataFrame:
-    """Hashes of phrases that the summaries keep, ``hash``; every phrase with ``least`` occurrences is among them."""
+def surviving_hashes(texts: DataFrame, common: np.ndarray, least: int, bits: int) -> DataFrame:
+    """Hashes of phrases that the summaries keep, ``hash``; every phrase with ``least`` occurrences is among them.
+
+    The first ``bits`` bits of a hash choose its summary, which knows it by the next 32.
+    Phrases that share them count as one there, so none is lost.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(common)
+    summaries = 1 << bits
 
     def count(batches):
         for lang, words in _slices(batches):
             hashes = np.concatenate([h for _, _, h in _phrase_hashes(lang, words, shared.value)])
             keys, counts = summed(hashes, np.ones(len(hashes), np.int64))
-            part = (keys >> np.uint64(32)) * np.uint64(summaries) >> np.uint64(32)  # in order, as the keys are
-            ends = np.searchsorted(part, np.arange(summaries + 1, dtype=np.uint64))
+            ends = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(summaries + 1, dtype=np.uint64))
+            keys = (keys >> np.uint64(32 - bits)).astype(np.uint32)
             used = np.flatnonzero(np.diff(ends))
             mass = np.add.reduceat(counts, ends[used]) if len(used) else []
             pieces = [slice(ends[p], ends[p + 1]) for p in used]
@@ -171,7 +178,7 @@ def surviving_hashes(texts: DataFrame, common: np.ndarray, least: int, summaries
             })
 
     def merge(key, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mass, keys, counts, waiting, size, missing = 0, np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0, 0
+        mass, keys, counts, waiting, size, missing = 0, np.zeros(0, np.uint32), np.zeros(0, np.int64), [], 0, 0
         for batch in rows:
             for filled, more, *counters in zip(*map(batch.column, ("filled", "mass", "keys", "counts")), strict=True):
                 if not filled.as_py():
@@ -179,14 +186,15 @@ def surviving_hashes(texts: DataFrame, common: np.ndarray, least: int, summaries
                         raise ValueError("occurrences must come before counters")
                     mass += more.as_py()
                     continue
-                waiting.append(tuple(np.frombuffer(c.as_buffer(), t) for c, t in zip(counters, (np.uint64, np.int32), strict=True)))
+                waiting.append(tuple(np.frombuffer(c.as_buffer(), t) for c, t in zip(counters, (np.uint32, np.int32), strict=True)))
                 size += len(waiting[-1][0])
                 if size > max(len(keys), 1 << 20):
-                    keys, counts, cut = lowered(*summed(*map(np.concatenate, zip((keys, counts), *waiting, strict=True))), mass // least + 1)
+                    keys, counts, cut = lowered(*summed(*map(np.concatenate, zip((keys, counts), *waiting, strict=True))), SPARE_COUNTERS * mass // least + 1)
                     waiting, size, missing = [], 0, missing + cut
-        keys, counts, cut = lowered(*summed(*map(np.concatenate, zip((keys, counts), *waiting, strict=True))), mass // least + 1)
+        keys, counts, cut = lowered(*summed(*map(np.concatenate, zip((keys, counts), *waiting, strict=True))), SPARE_COUNTERS * mass // least + 1)
         enough = counts + missing + cut >= least  # no phrase occurs more often than its counter and all that was taken off
-        yield pa.RecordBatch.from_pydict({"hash": keys[enough].astype(np.int64), "counter": counts[enough].astype(np.int64)})
+        hashes = (np.uint64(key[0].as_py() << 32) | keys[enough]) << np.uint64(32 - bits)
+        yield pa.RecordBatch.from_pydict({"hash": hashes.astype(np.int64), "counter": counts[enough].astype(np.int64)})
 
     merge.__annotations__ = {"key": tuple[pa.Scalar, ...], "rows": Iterator[pa.RecordBatch], "return": Iterator[pa.RecordBatch]}
     dealt = texts.mapInArrow(count, "part bigint, mass bigint, filled boolean, keys binary, counts binary")
@@ -237,7 +245,8 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     common = _bit_table(common_words)
     mass = (LONGEST - 1) * (common_words.agg(F.sum("n")).first()[0] or 0)
     summaries = max(spark.sparkContext.defaultParallelism, mass // SUMMARY_MASS + 1)
-    kept = _bit_table(stored(surviving_hashes(texts, common, least, summaries), "phrase-summaries"))
+    bits = (summaries - 1).bit_length()
+    kept = _bit_table(stored(surviving_hashes(texts, common, least, bits), "phrase-summaries"))
     phrases = stored(phrase_counts(texts, common, kept).where(F.col("n") >= least), "phrase-counts")
 
     parts = phrases.select("lang", "phrase", "n").unionByName(common_words.select("lang", F.col("word").alias("phrase"), "n"))

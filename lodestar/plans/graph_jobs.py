@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lodestar.operators import graph as ops
 from lodestar.operators import network
 from lodestar.operators import reach
+from lodestar.operators import spread
 from lodestar.operators import udf
 from lodestar.sources.edges import parse_edges, parse_signed_edges, quarantine_link_lines
 from lodestar.sources.storage import fresh_folder
@@ -246,6 +247,11 @@ def cascade_reach_per_seed(spark: SparkSession, tables_dir: str, seed: int = DEF
     return owners.groupBy(F.col("owner").alias("seed")).agg(F.count("*").alias("vertices"))
 
 
+def best_chain_letter_seeds(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """``(place, id, mean_reached)``: the ten vertices from which a chain letter spreads furthest together."""
+    return spread.furthest_spreading_seeds(spark, _edges(spark, tables_dir), work_dir or fresh_folder(spark, "best-seeds"))
+
+
 def link_page_rank(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """``(id, rank)``: the attention that flows to every vertex along links, within 1%."""
     return network.page_rank(spark, _edges(spark, tables_dir), work_dir or fresh_folder(spark, "page-rank"))

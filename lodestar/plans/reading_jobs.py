@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestar.operators import history
+from lodestar.operators import levels
 from lodestar.operators import relational as ops
 from lodestar.sources.storage import fresh_folder
 from lodestar.sources.tables import read_table
@@ -94,6 +95,11 @@ def station_temperature_anomalies(spark: SparkSession, tables_dir: str, min_qual
     return ops.temperature_anomalies(months)
 
 
+def station_level_shifts(spark: SparkSession, tables_dir: str, min_quality: float = 0.25) -> DataFrame:
+    """The months in which a station's temperatures jump to a new lasting level, as after a move."""
+    return levels.level_shifts(station_temperature_anomalies(spark, tables_dir, min_quality))
+
+
 def monthly_average_as_known(spark: SparkSession, tables_dir: str, min_quality: float = 0.25) -> DataFrame:
     """Monthly means as they stood at the end of every month, so that past reports can be reproduced."""
     return history.monthly_average_as_known(_readings(spark, tables_dir), min_quality)

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.operators import circles
 from lodestar.operators import graph as ops
 from lodestar.operators import network
 from lodestar.operators import reach
@@ -267,6 +268,11 @@ def link_core_numbers(spark: SparkSession, tables_dir: str, work_dir: str | None
     return network.core_numbers(spark, _edges(spark, tables_dir), work_dir or fresh_folder(spark, "core-numbers"))
 
 
+def link_strong_components(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """``(id, component)``: the circles in which messages can return to their sender."""
+    return circles.strong_components(spark, _edges(spark, tables_dir), work_dir or fresh_folder(spark, "components"))
+
+
 def count_group_rows(key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Example group function: the key and its number of rows, folded one
     batch at a time."""

@@ -38,7 +38,7 @@ from lodestar.sources.storage import fresh_folder
 
 NEIGHBOURS = 20
 TABLES = 2
-SUCCESS = 0.85  # in each table
+SUCCESS = 0.78  # in each table, so 0.95 in one of both
 BUCKET_ROWS = 2000
 REGION_BUCKETS = 9
 BLOCK_ROWS = 30_000

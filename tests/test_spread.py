@@ -7,7 +7,9 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from lodestar.functions.draws import draws_in_runs, keyed_uniform
 from lodestar.operators.graph import DEFAULT_SEED
 from lodestar.operators.spread import furthest_spreading_seeds
 from lodestar.plans import graph_jobs
@@ -69,3 +71,18 @@ def test_small_networks(spark, tmp_path):
     for name, pairs in {"empty": [], "loop": [(7, 7)], "chain": [(1, 2), (2, 3), (3, 4), (3, 4), (4, 9)]}.items():
         edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
         check(furthest_spreading_seeds(spark, edges, str(tmp_path / name), runs=64).collect(), exact_reach(pairs, 64), 64)
+
+
+def test_a_source_takes_few_rows_however_many_vertices_it_reaches(spark, tmp_path):
+    """Every vertex reaches nearly all others through one hub."""
+    n = 1500
+    edges = spark.createDataFrame([pair for v in range(2, n + 1) for pair in ((1, v), (v, 1))], "src bigint, dst bigint")
+    furthest_spreading_seeds(spark, edges, str(tmp_path / "w"), seeds=1, runs=50, p=0.9, enough=300).collect()
+    assert spark.read.parquet(str(tmp_path / "w" / "behind_00")).count() < 30 * n
+
+
+def test_draws_of_many_keys_at_once(spark):
+    keys = [":v:1", ":e:17:40999", f":e:{-(2**63)}:{2**63 - 1}", ""]
+    for seed, drawn in zip([DEFAULT_SEED, -100, -99, 7], draws_in_runs([DEFAULT_SEED, -100, -99, 7], keys)):
+        expected = spark.createDataFrame([(k,) for k in keys], "k string").select(keyed_uniform(str(seed), F.col("k"))).collect()
+        assert list(drawn) == [r[0] for r in expected]

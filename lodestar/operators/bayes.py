@@ -10,11 +10,11 @@ V = number of distinct training terms, no prior)::
     score(c) = sum_t ln((n(c, t) + alpha) / (total(c) + alpha * V))
 
 which is computed as ``len(doc) * ln(alpha / (total(c) + alpha * V))`` plus
-``sum over the document's distinct terms of tf * ln((n(c, t) + alpha) / alpha)``.
-The second part is non-zero only for terms the label has seen, so only an
-inner join of the document terms with the conditionals on ``term`` is needed;
-the first part needs one row per (document, label), made by exploding the
-model's label list (one entry per label) next to every document.
+``ln((n(c, t) + alpha) / alpha)`` for every occurrence of a term that the label has
+seen.  Documents are dealt into parts of about as many term occurrences, and each
+part meets the counts of its own terms only.  A part's scores are summed in one
+place, so no row for a document and a label is ever shuffled, however many labels
+there are.
 
 Ties on scores rounded to 6 decimals go to the smallest label in code-point
 order.  A document without terms scores 0 for every label; with an empty
@@ -29,9 +29,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.runtime import ship_to_executors
+
+# Term occurrences of the documents scored together, and of the least part worth a task of its own.
+_PART, _LEAST_PART = 1_000_000, 50_000
+_LABELS_AT_ONCE, _TERMS_AT_ONCE = 64, 1 << 16
+
 
 class CountModel(NamedTuple):
     conditionals: DataFrame  # label, term, n
@@ -96,22 +105,6 @@ def vocabulary_size(docs: DataFrame) -> DataFrame:
     return stats.select("terms", "labels", documents.alias("documents"), "occurrences")
 
 
-def _label_arrays(sums: DataFrame, vocab: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group: array of (label, total) plus V."""
-    labels = sums.groupBy(*group).agg(F.collect_list(F.struct("label", "total")).alias("_labels"))
-    return labels.join(vocab, list(group), "inner") if group else labels
-
-
-def _attach_labels(docs: DataFrame, sums: DataFrame, vocab: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Documents with the model's label list (``_labels``) and ``_V`` attached."""
-    group = list(group)
-    if not group:
-        labels = sums.select(F.collect_list(F.struct("label", "total"))).scalar()
-        v = vocab.select(F.first("_V")).scalar()
-        return docs.withColumn("_labels", labels).withColumn("_V", v)
-    return docs.join(_label_arrays(sums, vocab, group), group, "left")
-
-
 def _vocab(conditionals: DataFrame, group: Sequence[str]) -> DataFrame:
     if group:
         return conditionals.groupBy(*group).agg(F.count_distinct("term").alias("_V"))
@@ -123,79 +116,117 @@ def term_total(model: CountModel) -> DataFrame:
     return _vocab(model.conditionals, ()) if model.terms is None else model.terms
 
 
-def score_table(
-    docs: DataFrame,
-    model: CountModel,
-    alphas: Sequence[float] = (1.0,),
-    doc_key: str = "line_no",
-    group: Sequence[str] = (),
-) -> DataFrame:
-    """``(*group, alpha, doc_key, label, candidate, score)`` for every document and
-    every label of its group's model; ``candidate`` is null (score
-    -Infinity) when the model has no label.
+class _Labels(NamedTuple):
+    names: list[str]  # in code-point order
+    totals: np.ndarray
+    terms: int
 
-    Each smoothing value is its own sum column until after the shuffle, so
-    the rows are multiplied by the number of smoothing values only at the end.
-    """
-    group = list(group)
-    alphas = [float(a) for a in alphas]
-    parts = [f"_p{i}" for i in range(len(alphas))]
+
+def _labels(model: CountModel, group: Sequence[str]) -> dict[tuple, _Labels]:
+    """The labels of every group's model, which take one row each, and its number of distinct terms."""
     vocab = _vocab(model.conditionals, group) if group else term_total(model)
+    terms = {tuple(r[g] for g in group): r["_V"] for r in vocab.collect()}
+    rows: dict[tuple, list] = {}
+    for r in model.sums.select(*group, "label", "total").collect():
+        rows.setdefault(tuple(r)[:-2], []).append((r["label"], r["total"]))
+    return {k: _Labels([x[0] for x in sorted(v)], np.array([x[1] for x in sorted(v)], float), terms[k]) for k, v in rows.items()}
 
-    kept = [*group, doc_key, "label"]
-    base_docs = _attach_labels(
-        docs.select(*kept, F.size("terms").alias("_len")), model.sums, vocab, group
-    )
-    per_label = base_docs.select(*kept, "_len", "_V", F.explode_outer("_labels").alias("_c"))
-    no_label = F.col("_c.label").isNull()
-    base = per_label.select(
-        *kept, F.col("_c.label").alias("candidate"),
-        *[
-            F.when(no_label, F.lit(float("-inf"))).otherwise(
-                F.col("_len") * F.log(F.lit(a) / (F.col("_c.total") + F.lit(a) * F.col("_V")))
-            ).alias(name)
-            for a, name in zip(alphas, parts)
-        ],
-    )
 
-    matched = docs.select(*kept, F.explode("terms").alias("term")).join(model.conditionals.withColumnRenamed("label", "candidate"), [*group, "term"])
-    bonus = matched.select(
-        *kept, "candidate",
-        *[F.log((F.col("n") + F.lit(a)) / F.lit(a)).alias(name) for a, name in zip(alphas, parts)],
-    )
-    summed = base.unionByName(bonus).groupBy(*kept, "candidate").agg(
-        *[F.sum(name).alias(name) for name in parts]
-    )
-    per_alpha = F.array(*[F.struct(F.lit(a).alias("alpha"), F.col(name).alias("score"))
-                          for a, name in zip(alphas, parts)])
-    return summed.select(*kept, "candidate", F.inline(per_alpha)).select(
-        *group, "alpha", doc_key, "label", "candidate", "score"
-    )
+def _score_blocks(lengths: np.ndarray, doc: np.ndarray, term: np.ndarray, counts: tuple[np.ndarray, ...], terms: int, labels: _Labels, alpha: float):
+    """Scores of all documents, for a few labels at a time: ``(first label, documents x labels)``.
+
+    ``doc`` and ``term`` list the term occurrences by document, ``counts`` the model's terms, labels and n by label.
+    """
+    starts = np.flatnonzero(np.diff(doc, prepend=-1))
+    for first in range(0, len(labels.names), _LABELS_AT_ONCE):
+        totals = labels.totals[first : first + _LABELS_AT_ONCE]
+        here = slice(*np.searchsorted(counts[1], [first, first + len(totals)]))
+        gains = np.zeros((terms, len(totals)))
+        gains[counts[0][here], counts[1][here] - first] = np.log((counts[2][here] + alpha) / alpha)
+        scores = lengths[:, None] * np.log(alpha / (totals + alpha * labels.terms)) + 0.0
+        for at in range(0, len(doc), _TERMS_AT_ONCE):
+            inner = starts[np.searchsorted(starts, at, "right") : np.searchsorted(starts, at + _TERMS_AT_ONCE)] - at
+            cuts = np.concatenate([[0], inner])
+            scores[doc[at + cuts]] += np.add.reduceat(gains[term[at : at + _TERMS_AT_ONCE]], cuts, axis=0)
+        yield first, scores
+
+
+def _scorer(models: dict[tuple, _Labels], alphas: list[float], kept: list[str], best: bool):
+    """The function that scores one part of the documents against the counts of its terms."""
+
+    def score(key: tuple[pa.Scalar, ...], docs: pa.Table, model: pa.Table) -> pa.Table:
+        labels = models.get(tuple(k.as_py() for k in key[:-1]), _Labels([], np.zeros(0), 0))
+        codes = [docs[k].combine_chunks().dictionary_encode("encode").indices.to_numpy() for k in kept]
+        _, rows, doc_of_row = np.unique(np.stack(codes, 1), axis=0, return_index=True, return_inverse=True)
+        terms = docs["terms"].combine_chunks()
+        sizes = pc.list_value_length(terms).to_numpy()
+        lengths = np.bincount(doc_of_row.ravel(), sizes, len(rows))
+        term = pc.fill_null(pc.index_in(terms.flatten(), model["term"].combine_chunks()), -1).to_numpy()
+        doc = np.repeat(doc_of_row.ravel(), sizes)
+        order = np.argsort(doc, kind="stable")
+        order = order[term[order] >= 0]
+        seen = model["counts"].combine_chunks()
+        label = pc.index_in(seen.flatten().field("label"), pa.array(labels.names, pa.string())).to_numpy()
+        by_label = np.argsort(label, kind="stable")
+        counted = np.repeat(np.arange(len(seen)), pc.list_value_length(seen).to_numpy())
+        counts = tuple(c[by_label] for c in (counted, label, seen.flatten().field("n").to_numpy()))
+        out = []
+        for alpha in alphas:
+            blocks = _score_blocks(lengths, doc[order], term[order], counts, len(seen), labels, alpha)
+            columns = [docs[k].take(pa.array(rows)) for k in kept] + [pa.array(np.full(len(rows), alpha))]
+            if best:
+                names = pa.array(["", *labels.names], pa.string())
+                chosen, highest, rounded = np.zeros(len(rows), int), np.full(len(rows), -np.inf), np.full(len(rows), -np.inf)
+                for first, scores in blocks:
+                    near = np.round(scores, 6)
+                    at = near.argmax(1)[:, None]
+                    top, exact = np.take_along_axis(near, at, 1)[:, 0], np.take_along_axis(scores, at, 1)[:, 0]
+                    better = top > rounded
+                    chosen[better], highest[better], rounded[better] = first + 1 + at[better, 0], exact[better], top[better]
+                columns += [names.take(pa.array(chosen)), pa.array(highest)]
+            else:
+                table = np.concatenate([np.zeros((len(rows), 0)), *[scores for _, scores in blocks]], axis=1)
+                offsets = pa.array(np.arange(len(rows) + 1) * table.shape[1], pa.int32())
+                columns.append(pa.ListArray.from_arrays(offsets, pa.array(table.ravel())))
+            out.append(pa.table(columns, [*kept, "alpha", *(["predicted", "score"] if best else ["scores"])]))
+        return pa.concat_tables(out)
+
+    return score
+
+
+def _scored(docs: DataFrame, model: CountModel, models: dict[tuple, _Labels], alphas: Sequence[float], doc_key: str, group: Sequence[str], best: bool) -> DataFrame:
+    """``(*group, doc_key, label, alpha)`` with the ``predicted`` label and its ``score``, or with the ``scores`` of all labels."""
+    group, spark = list(group), docs.sparkSession
+    ship_to_executors(spark)
+    size = docs.agg(F.sum(F.size("terms") + 1)).first()[0] or 0
+    parts = max(-(-size // _PART), min(spark.sparkContext.defaultParallelism, -(-size // _LEAST_PART)), 1)
+    part = F.pmod(F.xxhash64(doc_key), F.lit(-(-parts // max(len(models), 1)))).alias("_part")
+    kept = list(dict.fromkeys([*group, doc_key, "label"]))
+    dealt = docs.select(*kept, "terms", part)
+    met = dealt.select(*group, "_part", F.explode(F.array_distinct("terms")).alias("term")).distinct()
+    counts = model.conditionals.groupBy(*group, "term").agg(F.collect_list(F.struct("label", "n")).alias("counts"))
+    keys = [*group, "_part"]
+    needed = met.join(counts, [*group, "term"]).select(*[F.col(k).alias(f"{k}_met") for k in keys], "term", "counts")
+    sides = [df.repartition(parts, *by).groupBy(*by) for df, by in ((dealt, keys), (needed, [f"{k}_met" for k in keys]))]
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema)
+    result = "predicted string, score double" if best else "scores array<double>"
+    return sides[0].cogroup(sides[1]).applyInArrow(_scorer(models, [float(a) for a in alphas], kept, best), f"{types}, alpha double, {result}")
 
 
 def label_scores(docs: DataFrame, model: CountModel, alpha: float = 1.0,
                  doc_key: str = "line_no") -> DataFrame:
     """``(doc_key, candidate, score)`` for every document and model label."""
-    scores = score_table(docs, model, [alpha], doc_key)
-    return scores.where(F.col("candidate").isNotNull()).select(doc_key, "candidate", "score")
-
-
-def _best(scores: DataFrame, doc_key: str, group: Sequence[str]) -> DataFrame:
-    order = F.struct(-F.round(F.col("score"), 6), F.col("candidate"))
-    best = scores.groupBy(*group, "alpha", doc_key, "label").agg(
-        F.min_by(F.struct("candidate", "score"), order).alias("_b"),
-    )
-    return best.select(
-        *group, "alpha", doc_key, "label",
-        F.coalesce(F.col("_b.candidate"), F.lit("")).alias("predicted"),
-        F.coalesce(F.col("_b.score"), F.lit(float("-inf"))).alias("score"),
-    )
+    models = _labels(model, ())
+    names = F.lit(models[()].names) if models else F.array().cast("array<string>")
+    scored = _scored(docs, model, models, [alpha], doc_key, (), best=False)
+    return scored.select(doc_key, F.inline(F.arrays_zip(names.alias("candidate"), F.col("scores").alias("score"))))
 
 
 def classify_batched(docs: DataFrame, model: CountModel, alphas: Sequence[float] = (1.0,),
                      doc_key: str = "line_no", group: Sequence[str] = ()) -> DataFrame:
     """``(*group, alpha, doc_key, label, predicted, score)``; ``label`` is the true one."""
-    return _best(score_table(docs, model, alphas, doc_key, group), doc_key, group)
+    scored = _scored(docs, model, _labels(model, group), alphas, doc_key, group, best=True)
+    return scored.select(*group, "alpha", doc_key, "label", "predicted", "score")
 
 
 def classify(docs: DataFrame, model: CountModel, alpha: float = 1.0,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.draws import draws_in_runs, keyed_uniform
 from lodestar.operators.graph import DEFAULT_SEED
-from lodestar.operators.spread import furthest_spreading_seeds
+from lodestar.operators.spread import furthest_spreading_seeds, reached_in_runs
 from lodestar.plans import graph_jobs
 
 
@@ -86,3 +86,18 @@ def test_draws_of_many_keys_at_once(spark):
     for seed, drawn in zip([DEFAULT_SEED, -100, -99, 7], draws_in_runs([DEFAULT_SEED, -100, -99, 7], keys)):
         expected = spark.createDataFrame([(k,) for k in keys], "k string").select(keyed_uniform(str(seed), F.col("k"))).collect()
         assert list(drawn) == [r[0] for r in expected]
+
+
+def test_runs_counted_at_once_are_the_single_cascades(spark, tmp_path):
+    rng = random.Random(2)
+    pairs = [(1, v) for v in range(2, 60)] + [(rng.randrange(1, 60), rng.randrange(1, 70)) for _ in range(150)]
+    edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
+    got = {r.run_seed: r.reached for r in reached_in_runs(spark, edges, str(tmp_path), 70, ratio=0.03).collect()}
+    copies, sources = collections.Counter(pairs), {a for a, _ in pairs}
+    for seed in range(DEFAULT_SEED, DEFAULT_SEED + 70):
+        reached = {v for v in sources if draw(f"{seed}:v:{v}") < 0.03}
+        live = [(a, b) for (a, b), m in copies.items() if draw(f"{seed}:e:{a}:{b}") < 1 - 0.5**m]
+        for _ in range(3):
+            reached = reached | {b for a, b in live if a in reached and b in sources}
+        assert got.pop(seed) == len(reached)
+    assert not got

@@ -70,6 +70,13 @@ def test_core_numbers_of_small_networks(spark, tmp_path):
         assert {r.id: r.core for r in network.core_numbers(spark, edges, str(tmp_path / name)).collect()} == brute_cores(pairs)
 
 
+def test_only_vertices_that_moved_tell_their_neighbours(spark, tmp_path):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(12)], "src bigint, dst bigint")
+    assert {r.core for r in network.core_numbers(spark, chain, str(tmp_path)).collect()} == {1}
+    # All tell their first heights; then each of the 11 inner vertices moves once and tells itself and two others.
+    assert spark.read.parquet(str(tmp_path / "news")).count() == 2 * 12 + 13 + 3 * 11
+
+
 def test_triangles(spark, tables):
     assert_same_rows(graph_jobs.signed_triangle_balance(spark, tables), graph_jobs.TRIANGLE_BALANCE_SQL, tables)
 

@@ -12,6 +12,7 @@ from lodestar.operators import network
 from lodestar.operators.names import matching_names, name_parts
 from lodestar.plans import book_jobs, graph_jobs, reading_jobs
 from lodestar.sources.lines import read_text_folder
+from lodestar.sources.tables import KeyedTable
 from tests.conftest import assert_same_rows
 
 
@@ -92,6 +93,27 @@ def test_page_rank(spark, sf0001):
     assert all(abs(got[v] / want[v] - 1) <= 0.01 for v in want)
 
 
+def test_ranks_that_are_right_stay_untouched(spark, tmp_path):
+    ring = [(i, (i + 1) % 50) for i in range(50)]
+    edges = [*ring, (100, 101), (101, 100), (102, 100)]
+    got = dict(network.page_rank(spark, spark.createDataFrame(edges, "src bigint, dst bigint"), str(tmp_path)).collect())
+    want = brute_rank(edges)
+    assert got.keys() == want.keys() and all(abs(got[v] / want[v] - 1) <= 0.01 for v in want)
+    later = spark.read.parquet(str(tmp_path / "changes")).where("step > 0")
+    assert {r.id for r in later.select("id").distinct().collect()} == {100, 101, 102}
+
+
+def test_rows_kept_by_key_are_joined_where_they_are(spark, tmp_path):
+    kept = KeyedTable(spark, str(tmp_path / "kept"), "id")
+    rows = spark.range(1000).selectExpr("id % 100 AS id", "id AS n")
+    kept.add(kept.dealt(rows), 0)
+    kept.add(kept.dealt(rows), 1)
+    sums = kept.rows().join(kept.rows().where("step = 1").select("id").distinct().hint("shuffle_hash"), "id").groupBy("id").sum("n")
+    assert "Exchange" not in sums._jdf.queryExecution().executedPlan().toString()
+    assert sums.count() == 100 and sums.agg({"sum(n)": "sum"}).first()[0] == 999_000
+    kept.forget()
+
+
 def test_author_names(spark, tables):
     got = [tuple(r) for r in book_jobs.author_name_matches(spark, tables).collect()]
     assert sorted(got) == sorted(brute_names(spark.read.parquet(f"{tables}/authors.parquet").collect()))

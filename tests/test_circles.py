@@ -5,6 +5,8 @@ from __future__ import annotations
 import collections
 import random
 
+import pyarrow.parquet as pq
+
 from lodestar.operators.circles import strong_components
 from lodestar.plans import graph_jobs
 
@@ -41,3 +43,13 @@ def test_components_of_made_up_networks(spark, tmp_path):
     for name, pairs in {"empty": [], "loop": [(7, 7)], "mixed": circles + chain + sparse}.items():
         edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
         check(strong_components(spark, edges, str(tmp_path / name)).collect(), pairs)
+
+
+def test_links_are_written_once(spark, tmp_path):
+    """A chain that takes many steps to leave out must not have the links of a dense circle written in each."""
+    dense = [(a, b) for a in range(20) for b in range(20) if a != b]
+    pairs = dense + [(v, v + 1) for v in range(19, 27)]
+    edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
+    check(strong_components(spark, edges, str(tmp_path)).collect(), pairs)
+    files = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
+    assert sum(f.num_rows for f in files if {"dst", "other"} & set(f.schema.names)) <= 2 * len(pairs)

@@ -38,6 +38,8 @@ TABLE_BITS = 26
 SUMMARY_MASS = 1 << 23
 #: Counters for each phrase that could be frequent.  One would do; more keep out those that nearly are.
 SPARE_COUNTERS = 8
+#: Most phrases whose counts a task holds before it sends them on.
+HELD_PHRASES = 1 << 20
 
 _SPACE, _BREAK = 1, 2
 _KINDS = np.zeros(256, np.uint8)
@@ -202,11 +204,39 @@ def surviving_hashes(texts: DataFrame, common: np.ndarray, least: int, bits: int
     return first.groupBy("part").applyInArrow(merge, "hash bigint, counter bigint")
 
 
+def _added_up(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of phrases with those of equal ones added up, as far as ``HELD_PHRASES`` of them allow."""
+    held, waiting, size = None, [], 0
+
+    def merged() -> pa.Table:
+        table = pa.Table.from_batches(waiting)
+        table = table if held is None else pa.concat_tables([held, table])
+        return table.group_by(["lang", "phrase", "words"]).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).select(table.column_names)
+
+    for batch in counts:
+        waiting.append(batch)
+        size += len(batch)
+        if size >= HELD_PHRASES // 4:
+            held, waiting, size = merged(), [], 0
+            if len(held) >= HELD_PHRASES:
+                yield from held.to_batches(1 << 16)
+                held = None
+    if waiting:
+        held = merged()
+    if held is not None:
+        yield from held.to_batches(1 << 16)
+
+
 def phrase_counts(texts: DataFrame, common: np.ndarray, kept: np.ndarray) -> DataFrame:
-    """Exact ``(lang, phrase, words, n)`` of phrases whose hashes are in ``kept``."""
-    shared = texts.sparkSession.sparkContext.broadcast((common, kept))
+    """Exact ``(lang, phrase, words, n)`` of phrases whose hashes are in ``kept``.
 
-    def run(batches):
+    Every task sends each of its phrases, so there is one task for each core,
+    however many texts there are, and it adds up its counts first.
+    """
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast((common, kept))
+
+    def count(batches):
         for lang, words in _slices(batches):
             ids, _, names, _ = words
             for length, at, hashes in _phrase_hashes(lang, words, shared.value[0]):
@@ -219,7 +249,10 @@ def phrase_counts(texts: DataFrame, common: np.ndarray, kept: np.ndarray) -> Dat
                 phrases = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string())
                 yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(n), pa.string()), "phrase": phrases, "words": pa.array([length] * len(n), pa.int32()), "n": pa.array(n, pa.int64())})
 
-    counted = texts.mapInArrow(run, "lang string, phrase string, words int, n bigint")
+    def run(batches):
+        yield from _added_up(count(batches))
+
+    counted = texts.coalesce(context.defaultParallelism).mapInArrow(run, "lang string, phrase string, words int, n bigint")
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
 
 

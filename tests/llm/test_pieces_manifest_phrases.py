@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -112,6 +113,21 @@ def test_phrases_equal_those_counted_by_hand(spark, data_dir):
     assert sorted(got) == sorted(phrases_by_hand(documents(spark, tables), 100))
 
 
+def test_a_task_sends_the_sum_of_its_counts(monkeypatch):
+    rows = [("en", f"made up {i % 7}", 3, i) for i in range(90)]
+    batches = [pa.RecordBatch.from_pydict(dict(zip(("lang", "phrase", "words", "n"), zip(*rows[i : i + 9])))) for i in range(0, 90, 9)]
+    want = collections.Counter()
+    for _, phrase, _, n in rows:
+        want[phrase] += n
+    sent = [r for b in phrases._added_up(iter(batches)) for r in b.to_pylist()]
+    assert len(sent) == 7 and {r["phrase"]: r["n"] for r in sent} == want
+    monkeypatch.setattr(phrases, "HELD_PHRASES", 7)
+    found = collections.Counter()
+    for r in (r for b in phrases._added_up(iter(batches)) for r in b.to_pylist()):
+        found[r["phrase"]] += r["n"]
+    assert found == want and not list(phrases._added_up(iter([])))
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id bigint, source string, lang string, n_chars bigint, text string")
     assert manifest.merkle_manifest(empty).count() == 0
